@@ -1,0 +1,201 @@
+"""Independent SQL statements of what several jobs return, for DuckDB.
+
+They run over views named like the service tables and serve as a second,
+separately written statement of the rules, used by the test suite to check
+the Spark jobs. They are plain SQL over the same inputs; nothing in the
+library executes them.
+"""
+
+from __future__ import annotations
+
+# Recordings, deduplicated lines, the word list, per-recording status and the
+# accepted samples, with N = 512 samples per epoch and channel fields 3 to 16.
+INGEST_CTES = r"""
+recs AS (
+  SELECT file_name AS recording, path, split_part(file_name, '_', 1) AS subject
+  FROM file_listing
+  WHERE folder = '/lab/signals/incoming' AND NOT is_dir AND suffix(file_name, '.csv')
+),
+lines AS (
+  SELECT DISTINCT r.recording, l.line_no, regexp_replace(l.line, '\r$', '') AS line
+  FROM recording_lines l JOIN recs r ON r.path = l.path
+),
+parsed AS (
+  SELECT recording, line_no,
+         CASE WHEN regexp_replace(line, '\t+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, '\t+$', ''), chr(9)) END AS fields,
+         CASE WHEN line_no >= 1 THEN (line_no - 1) // 513 END AS epoch_idx,
+         CASE WHEN line_no >= 1 THEN (line_no - 1) % 513 END AS pos
+  FROM lines
+),
+cells AS (
+  SELECT *, list_slice(fields, 4, 17) AS chan FROM parsed
+),
+word_lines AS (
+  SELECT line_no,
+         CASE WHEN regexp_replace(regexp_replace(line, '\r$', ''), '\t+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(regexp_replace(line, '\r$', ''), '\t+$', ''), chr(9)) END AS fields
+  FROM stimulus_lines
+),
+dictionary AS (
+  SELECT fields[1] AS word, arg_max(fields[2], line_no) AS stimulus_type
+  FROM word_lines GROUP BY fields[1]
+),
+markers AS (
+  SELECT c.recording, c.epoch_idx, c.fields[2] AS word, d.stimulus_type
+  FROM cells c LEFT JOIN dictionary d ON d.word = c.fields[2]
+  WHERE c.pos = 0
+),
+facts AS (
+  SELECT c.recording,
+         count(*) AS n_lines,
+         any_value(c.chan) FILTER (WHERE c.line_no = 0) AS header,
+         min(len(c.chan)) FILTER (WHERE c.pos >= 1) AS min_fields,
+         max(len(c.chan)) FILTER (WHERE c.pos >= 1) AS max_fields,
+         coalesce(bool_or(len(list_filter(c.chan, lambda x: try_cast(x AS DOUBLE) IS NULL)) > 0)
+                  FILTER (WHERE c.pos >= 1), false) AS any_bad
+  FROM cells c GROUP BY c.recording
+),
+unknown AS (
+  SELECT recording, bool_or(stimulus_type IS NULL) AS any_unknown FROM markers GROUP BY recording
+),
+status AS (
+  SELECT r.recording, r.subject, coalesce(f.n_lines, 0) AS n_lines, f.header,
+         CASE WHEN coalesce(f.n_lines, 0) = 0 THEN ['empty']
+              WHEN (f.n_lines - 1) % 513 <> 0 THEN ['uneven']
+              ELSE list_filter([
+                     CASE WHEN f.any_bad THEN 'bad_value' END,
+                     CASE WHEN len(list_distinct(f.header)) < len(f.header) THEN 'duplicate_channel' END,
+                     CASE WHEN f.min_fields <> len(f.header) OR f.max_fields <> len(f.header) THEN 'field_count' END,
+                     CASE WHEN coalesce(u.any_unknown, false) THEN 'unknown_word' END
+                   ], lambda x: x IS NOT NULL) END AS problems
+  FROM recs r LEFT JOIN facts f ON f.recording = r.recording
+              LEFT JOIN unknown u ON u.recording = r.recording
+),
+report AS (
+  SELECT recording, subject, problems, n_lines,
+         CASE WHEN n_lines > 0 AND (n_lines - 1) % 513 = 0 THEN (n_lines - 1) // 513 END AS n_epochs,
+         CASE WHEN n_lines > 0 THEN len(header) END AS n_channels, header
+  FROM status
+),
+accepted AS (
+  SELECT * FROM report WHERE len(problems) = 0 AND n_epochs > 0
+),
+samples AS (
+  SELECT recording, subject, epoch_idx, word, stimulus_type, header[i] AS channel, time_step,
+         try_cast(chan[i] AS DOUBLE) AS value
+  FROM (
+    SELECT c.recording, a.subject, c.epoch_idx, m.word, m.stimulus_type, a.header, c.chan,
+           c.pos AS time_step, unnest(range(1, len(a.header) + 1)) AS i
+    FROM cells c JOIN accepted a ON a.recording = c.recording
+                 JOIN markers m ON m.recording = c.recording AND m.epoch_idx = c.epoch_idx
+    WHERE c.pos >= 1
+  )
+)
+"""
+
+RECORDING_VALIDATION_REPORT_SQL = f"""
+WITH {INGEST_CTES}
+SELECT recording, subject,
+       CASE WHEN len(problems) > 0 THEN 'rejected' WHEN n_epochs = 0 THEN 'no_epochs' ELSE 'ok' END AS status,
+       problems, CAST(n_lines AS BIGINT) AS n_lines, CAST(n_epochs AS BIGINT) AS n_epochs,
+       CAST(n_channels AS BIGINT) AS n_channels
+FROM report
+"""
+
+SAMPLES_SQL = f"""
+WITH {INGEST_CTES}
+SELECT recording, subject, CAST(epoch_idx AS BIGINT) AS epoch_idx, word, stimulus_type, channel,
+       CAST(time_step AS BIGINT) AS time_step, value
+FROM samples
+"""
+
+# Per channel and window of 10 forward samples, plus the first block (B = floor(n/4) * 4).
+_CHANNEL_WINDOWS = """
+chan_win AS (
+  SELECT recording, epoch_idx, channel, time_step,
+         count(*) OVER (PARTITION BY recording, epoch_idx, channel) AS n,
+         sum(value) OVER (PARTITION BY recording, epoch_idx, channel ORDER BY time_step
+                          ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS wsum,
+         var_pop(value) OVER (PARTITION BY recording, epoch_idx, channel ORDER BY time_step
+                              ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS wvar
+  FROM samples
+),
+chan_block AS (
+  SELECT s.recording, s.epoch_idx, s.channel, max(w.n) AS n, (max(w.n) // 4) * 4 AS b,
+         sum(s.value) FILTER (WHERE s.time_step <= (w.n // 4) * 4) AS bsum,
+         var_pop(s.value) FILTER (WHERE s.time_step <= (w.n // 4) * 4) AS bvar
+  FROM samples s JOIN chan_win w USING (recording, epoch_idx, channel, time_step)
+  GROUP BY s.recording, s.epoch_idx, s.channel
+),
+per_window AS (
+  SELECT w.recording, w.epoch_idx, w.time_step AS window_start,
+         avg(w.wsum / 10.0) AS mean_stat, avg(b.bsum / b.b) AS mean_baseline,
+         var_pop(w.wvar) AS var_stat, var_pop(b.bvar) AS var_baseline
+  FROM chan_win w JOIN chan_block b USING (recording, epoch_idx, channel)
+  WHERE b.n >= 4 AND w.time_step <= greatest(w.n - 9, 1)
+  GROUP BY w.recording, w.epoch_idx, w.time_step
+)
+"""
+
+MEAN_DETECTOR_SQL = f"""
+WITH {INGEST_CTES}, {_CHANNEL_WINDOWS}
+SELECT recording, CAST(epoch_idx AS BIGINT) AS epoch_idx, CAST(window_start AS BIGINT) AS window_start,
+       mean_stat AS stat, mean_baseline AS baseline,
+       coalesce(NOT isnan(mean_stat) AND NOT isnan(mean_baseline) AND mean_stat > mean_baseline, false) AS flagged
+FROM per_window
+"""
+
+VARIANCE_DETECTOR_SQL = f"""
+WITH {INGEST_CTES}, {_CHANNEL_WINDOWS}
+SELECT recording, CAST(epoch_idx AS BIGINT) AS epoch_idx, CAST(window_start AS BIGINT) AS window_start,
+       var_stat AS stat, var_baseline AS baseline,
+       coalesce(NOT isnan(var_stat) AND NOT isnan(var_baseline) AND var_stat > var_baseline, false) AS flagged
+FROM per_window
+"""
+
+BLOCK_MEAN_SQL = f"""
+WITH {INGEST_CTES},
+sized AS (
+  SELECT *, (count(*) OVER (PARTITION BY recording, epoch_idx, channel) // 4) * 4 AS b FROM samples
+)
+SELECT recording, CAST(epoch_idx AS BIGINT) AS epoch_idx, channel, CAST((time_step - 1) // b AS BIGINT) AS block_idx,
+       count(*) AS n_values, sum(value) / any_value(b) AS block_mean
+FROM sized WHERE b >= 1
+GROUP BY recording, epoch_idx, channel, (time_step - 1) // b
+"""
+
+POPULATION_VARIANCE_SQL = f"""
+WITH {INGEST_CTES}
+SELECT recording, CAST(epoch_idx AS BIGINT) AS epoch_idx, channel, count(*) AS n_values, var_pop(value) AS variance
+FROM samples GROUP BY recording, epoch_idx, channel
+"""
+
+FIRST_EPOCH_PER_WORD_SQL = f"""
+WITH {INGEST_CTES},
+catalog AS (SELECT subject, max(recording) AS recording FROM recs GROUP BY subject),
+epochs AS (SELECT DISTINCT recording, epoch_idx, word FROM samples)
+SELECT c.subject, c.recording, e.word, CAST(min(e.epoch_idx) AS BIGINT) AS epoch_idx, count(*) AS n_epochs
+FROM catalog c JOIN epochs e ON e.recording = c.recording
+GROUP BY c.subject, c.recording, e.word
+"""
+
+EPOCH_SUMMARY_SQL = f"""
+WITH {INGEST_CTES}
+SELECT recording, CAST(epoch_idx AS BIGINT) AS epoch_idx, word, stimulus_type,
+       array_to_string(list_sort(list_distinct(list(channel))), ' ') AS channels,
+       count(DISTINCT channel) AS n_channels, CAST(max(time_step) AS BIGINT) AS n_steps
+FROM samples GROUP BY recording, epoch_idx, word, stimulus_type
+"""
+
+DICTIONARY_SCAN_SQL = f"""
+WITH {INGEST_CTES}
+SELECT word, stimulus_type FROM dictionary
+"""
+
+UNKNOWN_WORDS_SQL = f"""
+WITH {INGEST_CTES}
+SELECT m.recording, CAST(m.epoch_idx AS BIGINT) AS epoch_idx, m.word
+FROM markers m JOIN report r ON r.recording = m.recording
+WHERE r.n_epochs IS NOT NULL AND m.stimulus_type IS NULL
+"""
