@@ -53,6 +53,7 @@ class RecordingSet:
         folder: str = config.DEFAULT_RECORDING_FOLDER,
         samples_per_epoch: int = config.SAMPLES_PER_EPOCH,
         delimiter: str = config.DELIMITER,
+        exclude: DataFrame | None = None,
     ) -> None:
         if samples_per_epoch < 1:
             raise ValueError("samples_per_epoch must be at least 1")
@@ -62,6 +63,13 @@ class RecordingSet:
         self.folder = folder
         self.n = samples_per_epoch
         self.delimiter = delimiter
+        self.exclude = exclude
+
+    def use_status(self, status: DataFrame) -> "RecordingSet":
+        """Replace the computed status with a stored one (for example, read back
+        from a written validation table), so later views do not recompute it."""
+        self.__dict__["status"] = status
+        return self
 
     @classmethod
     def from_inputs(cls, inputs, **kwargs) -> "RecordingSet":
@@ -70,10 +78,15 @@ class RecordingSet:
     # ------------------------------------------------------------------ sources
     @cached_property
     def recordings(self) -> DataFrame:
-        """recording, path, size_bytes, subject of every listed recording."""
-        return recording_discovery(self.file_listing, self.folder).withColumn(
-            "subject", subject_of(F.col("recording"))
-        )
+        """recording, path, size_bytes, subject of every listed recording.
+
+        Recordings named in ``exclude`` (a DataFrame with a ``recording``
+        column) are left out, as are all their lines.
+        """
+        listed = recording_discovery(self.file_listing, self.folder)
+        if self.exclude is not None:
+            listed = listed.join(self.exclude.select("recording").distinct(), "recording", "left_anti")
+        return listed.withColumn("subject", subject_of(F.col("recording")))
 
     @cached_property
     def dictionary(self) -> DataFrame:
@@ -97,7 +110,12 @@ class RecordingSet:
         lines = (
             self.recording_lines.join(listed, "path")
             .where(F.col("line_no").isNotNull())
-            .select("recording", "line_no", strip_final_cr(F.col("line")).alias("line"))
+            .select(
+                "recording",
+                "line_no",
+                strip_final_cr(F.col("line")).alias("line"),
+                (F.octet_length("line") + 1).cast("bigint").alias("n_bytes"),
+            )
             .withColumn(
                 "epoch_idx",
                 F.coalesce(F.when(body, F.floor((F.col("line_no") - 1) / n1)), F.lit(-1)).cast("bigint"),
@@ -128,6 +146,7 @@ class RecordingSet:
             .groupBy("recording")
             .agg(
                 F.count("*").alias("n_lines"),
+                F.sum("n_bytes").alias("bytes_seen"),
                 F.max(F.when(F.col("line_no") == 0, chan)).alias("header"),
                 F.min(F.when(sample, F.size(chan))).alias("min_fields"),
                 F.max(F.when(sample, F.size(chan))).alias("max_fields"),
@@ -167,6 +186,7 @@ class RecordingSet:
                 n_epochs.alias("n_epochs"),
                 F.when(~empty, n_channels).cast("bigint").alias("n_channels"),
                 "header",
+                (F.coalesce(F.col("bytes_seen"), F.lit(0)) == F.col("size_bytes")).alias("complete"),
             )
             .withColumn(
                 "status",

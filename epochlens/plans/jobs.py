@@ -321,3 +321,29 @@ def repeated_word_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stimulus_type_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.stimulus_type_balance(accepted_epochs(recordings(spark, data_dir)))
+
+
+# ------------------------------------------------------------- requests
+def _resolved_requests(spark: SparkSession, data_dir: str):
+    from epochlens.operators import requests as req
+
+    rs = recordings(spark, data_dir)
+    catalog, epochs = _catalog_and_epochs(rs)
+    status = catalog.join(rs.status.select("recording", "status", "header"), "recording")
+    picks = selection.first_epoch_per_word(catalog, epochs)
+    resolved = req.resolve_requests(read_table(spark, data_dir, "analysis_requests"), status, picks)
+    return rs, resolved
+
+
+def detect_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epochlens.operators import requests as req
+
+    rs, resolved = _resolved_requests(spark, data_dir)
+    return req.score_selections(resolved, rs.samples)
+
+
+def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epochlens.operators import requests as req
+
+    _, resolved = _resolved_requests(spark, data_dir)
+    return req.unanswered(resolved)
