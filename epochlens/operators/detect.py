@@ -27,6 +27,13 @@ from epochlens.operators.stats import DEFAULT_KEY, Key, _forward, _whole, block_
 DETECTION_COLUMNS = ("window_start", "stat", "baseline", "flagged")
 
 
+def step_sums(samples: DataFrame, key: Key = DEFAULT_KEY) -> DataFrame:
+    """Per epoch and time step: the sum and number of the channel values."""
+    return samples.groupBy(*key, "time_step").agg(
+        F.sum("value").alias("step_sum"), F.count("value").alias("n_channels")
+    )
+
+
 def mean_detector(samples: DataFrame, params: DetectorParams = DetectorParams(), key: Key = DEFAULT_KEY) -> DataFrame:
     """Mean detector, reduced across channels before the window.
 
@@ -35,10 +42,12 @@ def mean_detector(samples: DataFrame, params: DetectorParams = DetectorParams(),
     time step. That aggregation combines map-side and shrinks the data by the
     channel count before the windowed pass.
     """
+    return mean_detector_from_steps(step_sums(samples, key), params, key)
+
+
+def mean_detector_from_steps(steps: DataFrame, params: DetectorParams = DetectorParams(), key: Key = DEFAULT_KEY) -> DataFrame:
+    """Mean detector over per-step channel sums (key, time_step, step_sum, n_channels)."""
     w, q = params.window, params.quarters
-    steps = samples.groupBy(*key, "time_step").agg(
-        F.sum("value").alias("step_sum"), F.count("value").alias("n_channels")
-    )
     order = Window.partitionBy(*key).orderBy("time_step")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     frame = order.rowsBetween(0, w - 1)

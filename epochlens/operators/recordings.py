@@ -103,31 +103,35 @@ class RecordingSet:
         listed = self.recordings.select("path", "recording")
         n1 = self.n + 1
         body = F.col("line_no") >= 1
-        # The header line gets epoch -1. Keys are made non-null before the
-        # exchange so that no filter inferred from a later join is pushed
-        # below it; both the validation and the sample branch then reuse the
-        # same shuffle of the text.
+        # The header line gets epoch -1. Keys are made non-null, and all
+        # parsing happens after the exchange, so that neither an inferred join
+        # filter nor column pruning changes what is shuffled: the validation
+        # branch and the sample branch then share one shuffle of the text.
         lines = (
             self.recording_lines.join(listed, "path")
             .where(F.col("line_no").isNotNull())
-            .select(
-                "recording",
-                "line_no",
-                strip_final_cr(F.col("line")).alias("line"),
-                (F.octet_length("line") + 1).cast("bigint").alias("n_bytes"),
-            )
+            .select("recording", "line_no", "line")
             .withColumn(
                 "epoch_idx",
                 F.coalesce(F.when(body, F.floor((F.col("line_no") - 1) / n1)), F.lit(-1)).cast("bigint"),
             )
             .withColumn("pos", F.coalesce(F.when(body, F.pmod(F.col("line_no") - 1, F.lit(n1))), F.lit(-1)).cast("bigint"))
             .repartition("recording", "epoch_idx")
-            .dropDuplicates(["recording", "epoch_idx", "line_no"])
+            .withColumn("n_bytes", (F.octet_length("line") + 1).cast("bigint"))
+            .withColumn("line", strip_final_cr(F.col("line")))
             .withColumn("fields", split_fields(F.col("line"), self.delimiter))
         )
+        # One sort per epoch serves both the copy removal (a copy directly
+        # follows its original in line order) and the marker word, which is
+        # spread over the whole epoch.
+        in_order = Window.partitionBy("recording", "epoch_idx").orderBy("line_no")
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         marker_word = F.when(F.col("pos") == 0, F.get(F.col("fields"), 1))
-        return lines.withColumn(
-            "word", F.max(marker_word).over(Window.partitionBy("recording", "epoch_idx"))
+        return (
+            lines.withColumn("previous_line_no", F.lag("line_no").over(in_order))
+            .withColumn("word", F.max(marker_word).over(whole))
+            .where(F.col("previous_line_no").isNull() | (F.col("previous_line_no") != F.col("line_no")))
+            .drop("previous_line_no")
         )
 
     # --------------------------------------------------------------- validation
@@ -322,6 +326,21 @@ class RecordingSet:
             "recording", "epoch_idx", "channel", "time_step", "value"
         )
 
+    def step_sums(self) -> DataFrame:
+        """Per accepted epoch and time step: the sum and count of the channel values.
+
+        A sample line holds every channel of one time step, so this needs no
+        unpivot and no aggregation: it is the mean detector's input.
+        """
+        values = parse_values(channel_fields(F.col("fields")))
+        return self._accepted_lines().select(
+            "recording",
+            "epoch_idx",
+            F.col("pos").alias("time_step"),
+            F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x).alias("step_sum"),
+            F.size(values).cast("bigint").alias("n_channels"),
+        )
+
     @cached_property
     def samples(self) -> DataFrame:
         """The canonical long table of accepted recordings.

@@ -176,8 +176,13 @@ def epoch_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 DETECTION = [*KEY, "window_start", "stat", "baseline", "flagged"]
 
 
+def _mean_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean detector straight from the sample lines' per-step sums."""
+    return detect.mean_detector_from_steps(recordings(spark, data_dir).step_sums(), DetectorParams())
+
+
 def mean_detector(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detect.mean_detector(_samples(spark, data_dir), DetectorParams()).select(*DETECTION)
+    return _mean_detections(spark, data_dir).select(*DETECTION)
 
 
 def variance_detector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +194,7 @@ def dual_mode_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tolerant_mean_detector(spark: SparkSession, data_dir: str, tolerance: float = 0.5) -> DataFrame:
-    det = detect.mean_detector(_samples(spark, data_dir), DetectorParams())
+    det = _mean_detections(spark, data_dir)
     margin = F.col("stat") - F.col("baseline")
     return det.select(
         *KEY,
@@ -200,17 +205,17 @@ def tolerant_mean_detector(spark: SparkSession, data_dir: str, tolerance: float
 
 
 def flagged_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    det = detect.mean_detector(_samples(spark, data_dir), DetectorParams())
+    det = _mean_detections(spark, data_dir)
     return detect.flagged_regions(det, config.DEFAULT_WINDOW)
 
 
 def flagged_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    det = detect.mean_detector(_samples(spark, data_dir), DetectorParams())
+    det = _mean_detections(spark, data_dir)
     return detect.flagged_samples(det, config.DEFAULT_WINDOW)
 
 
 def nan_affected_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    det = detect.mean_detector(_samples(spark, data_dir), DetectorParams())
+    det = _mean_detections(spark, data_dir)
     return detect.nan_affected_windows(det)
 
 
@@ -245,7 +250,7 @@ def longest_regions_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     from pyspark.sql import Window
 
     rs = recordings(spark, data_dir)
-    det = detect.mean_detector(rs.samples, DetectorParams())
+    det = detect.mean_detector_from_steps(rs.step_sums(), DetectorParams())
     regions = detect.flagged_regions(det, config.DEFAULT_WINDOW)
     subjects = rs.status.select("recording", "subject")
     ranked = regions.join(subjects, "recording").withColumn(
