@@ -63,10 +63,11 @@ def number_positions(store: DataFrame) -> DataFrame:
     )
 
 
-def ragged_epochs(store: DataFrame) -> DataFrame:
-    per_channel = store.groupBy(*EPOCH, "channel").agg(F.count("*").alias("len"))
+def ragged_epochs(store: DataFrame, key: tuple[str, ...] = tuple(EPOCH)) -> DataFrame:
+    """Epochs whose channels hold different numbers of samples (any epoch key)."""
+    per_channel = store.groupBy(*key, "channel").agg(F.count("*").alias("len"))
     return (
-        per_channel.groupBy(*EPOCH)
+        per_channel.groupBy(*key)
         .agg(F.count("*").alias("n_channels"), F.min("len").alias("min_len"), F.max("len").alias("max_len"))
         .where(F.col("min_len") != F.col("max_len"))
     )

@@ -19,9 +19,10 @@ shuffled as one small row per recording.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epochlens import config
@@ -43,6 +44,12 @@ class RecordingSet:
     """Lazily built views of one folder of recordings and one word list.
 
     Every view is a lazy DataFrame over the inputs; building one runs nothing.
+
+    splitter: optional Column -> Column function that turns a line (final
+    carriage return removed) into its array of fields; the default splits on
+    ``delimiter`` and drops trailing empty fields. It must be built from
+    Spark expressions so the parse stays inside Catalyst.
+    exclude: recordings (a DataFrame with ``recording``) to leave out.
     """
 
     def __init__(
@@ -54,6 +61,7 @@ class RecordingSet:
         samples_per_epoch: int = config.SAMPLES_PER_EPOCH,
         delimiter: str = config.DELIMITER,
         exclude: DataFrame | None = None,
+        splitter: Callable[[Column], Column] | None = None,
     ) -> None:
         if samples_per_epoch < 1:
             raise ValueError("samples_per_epoch must be at least 1")
@@ -64,6 +72,7 @@ class RecordingSet:
         self.n = samples_per_epoch
         self.delimiter = delimiter
         self.exclude = exclude
+        self.splitter = splitter or (lambda line: split_fields(line, delimiter))
 
     def use_status(self, status: DataFrame) -> "RecordingSet":
         """Replace the computed status with a stored one (for example, read back
@@ -119,7 +128,7 @@ class RecordingSet:
             .repartition("recording", "epoch_idx")
             .withColumn("n_bytes", (F.octet_length("line") + 1).cast("bigint"))
             .withColumn("line", strip_final_cr(F.col("line")))
-            .withColumn("fields", split_fields(F.col("line"), self.delimiter))
+            .withColumn("fields", self.splitter(F.col("line")))
         )
         # One sort per epoch serves both the copy removal (a copy directly
         # follows its original in line order) and the marker word, which is

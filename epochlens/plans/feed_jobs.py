@@ -52,6 +52,12 @@ def stream_variance_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorer.detections().where(F.col("mode") == config.VARIANCE).select(*DETECTION_OUT)
 
 
+def stream_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both detectors on live epochs as they close, one row per mode and window."""
+    scorer = score_feed(spark, data_dir, (config.MEAN, config.VARIANCE))
+    return scorer.detections()
+
+
 def stream_flagged_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer = score_feed(spark, data_dir, (config.MEAN,))
     return scorer.regions().where(F.col("mode") == config.MEAN).drop("mode")
