@@ -106,3 +106,13 @@ def time_step_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ragged_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.ragged_epochs(feed.clean_samples(_feed(spark, data_dir)))
+
+
+def stream_early_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows revealed as soon as their samples and the baseline block are in."""
+    from epochlens.streaming.early_flags import run_early_flags
+
+    out = job_folder(spark, "early_flags")
+    dictionary = dictionary_scan(read_table(spark, data_dir, "stimulus_lines"))
+    run_early_flags(spark, _feed_stream(spark, data_dir), dictionary, out).awaitTermination()
+    return spark.read.parquet(f"{out}/flags")

@@ -135,3 +135,23 @@ def test_clean_samples_prefer_earliest_then_greatest(spark):
     assert 4 not in got
     resent = {r.time_step: (r.n_rows, r.values_agree) for r in feed.resent_samples(df).collect()}
     assert resent == {1: (3, False), 2: (2, False), 3: (2, False)}
+
+
+def test_early_flags_agree_with_closed_epoch_scores(spark, landed):
+    from epochlens.streaming.early_flags import run_early_flags
+
+    folder, landing, rows, paths = landed
+    target = os.path.join(landing, "incoming_c")
+    out = job_folder(spark, "test_early")
+    dictionary = dictionary_scan(read_table(spark, folder, "stimulus_lines"))
+    land(paths[:4], target)
+    run_early_flags(spark, feed_file_stream(spark, target, max_files=1), dictionary, out).awaitTermination()
+    land(paths[4:], target)
+    run_early_flags(spark, feed_file_stream(spark, target, max_files=1), dictionary, out).awaitTermination()
+    early = {(r.session, r.epoch_idx, r.window_start): (r.stat, r.flagged) for r in spark.read.parquet(f"{out}/flags").collect()}
+    expected, _ = batch_detections(spark, rows, folder, config.MEAN)
+    exp = {(r.session, r.epoch_idx, r.window_start): (r.stat, r.flagged) for r in expected.collect()}
+    assert exp.keys() <= early.keys()
+    for k, (stat, flag) in exp.items():
+        assert early[k][0] == pytest.approx(stat, rel=1e-9)
+        assert early[k][1] == flag
