@@ -47,7 +47,7 @@ def _reveal_fn(params: DetectorParams, mode: str, n: int, lateness_ms: int):
             state.remove()
             yield pd.DataFrame(columns=_OUT_COLUMNS)
             return
-        frames = [p for p in pdfs]
+        frames = [p for p in pdfs if len(p)]
         new = pd.concat(frames) if frames else pd.DataFrame()
         if state.exists:
             ch, st, na, vv, emitted, last = state.get
@@ -60,7 +60,8 @@ def _reveal_fn(params: DetectorParams, mode: str, n: int, lateness_ms: int):
         if len(new):
             batch_last = new["arrival_ts"].max()
             last = batch_last if last is None else max(last, batch_last)
-        rows = pd.concat([old, new[["channel", "time_step", "neg_arrival", "value"]]]) if len(new) else old
+        parts = [f for f in (old, new[["channel", "time_step", "neg_arrival", "value"]] if len(new) else None) if f is not None and len(f)]
+        rows = pd.concat(parts) if parts else old
         rows = rows.astype({"time_step": "int64", "neg_arrival": "int64", "value": "float64"})
         # Preferred copy per sample: earliest arrival, then greatest value (NaN greatest).
         rows = rows.assign(rank_value=rows["value"].fillna(np.inf))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
@@ -24,11 +24,15 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All committed batches of an output, without the batch column."""
+    """All committed batches of an output, without the batch column.
+
+    The schema is given explicitly, so an output whose batches were all empty
+    reads as an empty table.
+    """
     from epochlens.session import exists
 
-    full = StructType(list(schema.fields))
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in full.fields])
+    with_batch = StructType([*schema.fields, StructField("batch", LongType())])
+    df = spark.read.schema(with_batch).option("basePath", path).parquet(path)
+    return df.select(*[F.col(f.name) for f in schema.fields])
