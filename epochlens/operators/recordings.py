@@ -112,10 +112,14 @@ class RecordingSet:
         listed = self.recordings.select("path", "recording")
         n1 = self.n + 1
         body = F.col("line_no") >= 1
-        # The header line gets epoch -1. Keys are made non-null, and all
-        # parsing happens after the exchange, so that neither an inferred join
-        # filter nor column pruning changes what is shuffled: the validation
-        # branch and the sample branch then share one shuffle of the text.
+        # The header line gets epoch -1. Keys are non-null and all parsing
+        # happens after the exchange, so neither an inferred join filter nor
+        # column pruning changes what is shuffled: the validation and sample
+        # branches share this one shuffle of the text. A copy of a line lands
+        # next to its original (same recording and epoch) and is dropped
+        # after the exchange, within the sort that the epoch's window needs
+        # anyway; combining copies map-side instead would cost a second
+        # shuffle of all the text.
         lines = (
             self.recording_lines.join(listed, "path")
             .where(F.col("line_no").isNotNull())
@@ -130,9 +134,6 @@ class RecordingSet:
             .withColumn("line", strip_final_cr(F.col("line")))
             .withColumn("fields", self.splitter(F.col("line")))
         )
-        # One sort per epoch serves both the copy removal (a copy directly
-        # follows its original in line order) and the marker word, which is
-        # spread over the whole epoch.
         in_order = Window.partitionBy("recording", "epoch_idx").orderBy("line_no")
         whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         marker_word = F.when(F.col("pos") == 0, F.get(F.col("fields"), 1))
@@ -160,7 +161,7 @@ class RecordingSet:
             .agg(
                 F.count("*").alias("n_lines"),
                 F.sum("n_bytes").alias("bytes_seen"),
-                F.max(F.when(F.col("line_no") == 0, chan)).alias("header"),
+                F.max(F.when(F.col("pos") == -1, chan)).alias("header"),
                 F.min(F.when(sample, F.size(chan))).alias("min_fields"),
                 F.max(F.when(sample, F.size(chan))).alias("max_fields"),
                 F.bool_or(sample & first_bad_field(chan).isNotNull()).alias("any_bad_value"),
@@ -311,8 +312,12 @@ class RecordingSet:
     def _accepted_lines(self) -> DataFrame:
         """Sample lines of accepted recordings, with header, subject and class."""
         ok = self.epoch_status(accepted_only=True).select("recording", "epoch_idx", "subject", "header")
+        # Every epoch of an accepted recording has a listed marker word. The
+        # explicit test keeps the marker-word window in this branch, which
+        # also keeps the line filter above it, so this branch and the
+        # validation branch read the same shuffle of the text.
         return (
-            self.lines.where(F.col("pos") >= 1)
+            self.lines.where((F.col("pos") >= 1) & F.col("word").isNotNull())
             .join(ok, ["recording", "epoch_idx"])
             .join(self.dictionary, "word", "left")
         )
