@@ -50,6 +50,8 @@ class RecordingSet:
     ``delimiter`` and drops trailing empty fields. It must be built from
     Spark expressions so the parse stays inside Catalyst.
     exclude: recordings (a DataFrame with ``recording``) to leave out.
+    include: if given, only these recordings are read; their lines are
+    filtered right after the scan, before any shuffle.
     """
 
     def __init__(
@@ -62,6 +64,7 @@ class RecordingSet:
         delimiter: str = config.DELIMITER,
         exclude: DataFrame | None = None,
         splitter: Callable[[Column], Column] | None = None,
+        include: DataFrame | None = None,
     ) -> None:
         if samples_per_epoch < 1:
             raise ValueError("samples_per_epoch must be at least 1")
@@ -72,6 +75,7 @@ class RecordingSet:
         self.n = samples_per_epoch
         self.delimiter = delimiter
         self.exclude = exclude
+        self.include = include
         self.splitter = splitter or (lambda line: split_fields(line, delimiter))
 
     def use_status(self, status: DataFrame) -> "RecordingSet":
@@ -95,6 +99,8 @@ class RecordingSet:
         listed = recording_discovery(self.file_listing, self.folder)
         if self.exclude is not None:
             listed = listed.join(self.exclude.select("recording").distinct(), "recording", "left_anti")
+        if self.include is not None:
+            listed = listed.join(self.include.select("recording").distinct(), "recording", "left_semi")
         return listed.withColumn("subject", subject_of(F.col("recording")))
 
     @cached_property

@@ -104,5 +104,28 @@ def stimulus_type_balance(epochs: DataFrame) -> DataFrame:
     )
 
 
+def top_k_per_group(
+    df: DataFrame, group: list[str], order: list, k: int, spread: list[str], buckets: int = 256
+) -> DataFrame:
+    """The first k rows of each group by ``order``, with ``rank`` 1..k.
+
+    A group can hold a large share of all rows, so the ranking runs in two
+    steps: first within (group, bucket), where the bucket is a hash of the
+    ``spread`` columns, keeping k rows per bucket; then within the group over
+    at most k * buckets survivors. No task ranks more than a bucket's share of
+    a group plus that bounded remainder.
+    """
+    bucket = F.pmod(F.xxhash64(*spread), F.lit(int(buckets)))
+    local = Window.partitionBy(*group, "bucket").orderBy(*order)
+    survivors = (
+        df.withColumn("bucket", bucket)
+        .withColumn("local_rank", F.row_number().over(local))
+        .where(F.col("local_rank") <= k)
+        .drop("local_rank")
+    )
+    ranked = survivors.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
+    return ranked.where(F.col("rank") <= k).drop("bucket")
+
+
 def catalog_of(recordings: DataFrame) -> DataFrame:
     return subject_catalog(recordings.select("recording"))

@@ -247,23 +247,15 @@ def channel_subset_detection(spark: SparkSession, data_dir: str, channels=("F3",
 
 def longest_regions_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per subject, the k longest mean-detector regions (the limit is the report)."""
-    from pyspark.sql import Window
-
     rs = recordings(spark, data_dir)
     det = detect.mean_detector_from_steps(rs.step_sums(), DetectorParams())
     regions = detect.flagged_regions(det, config.DEFAULT_WINDOW)
-    subjects = rs.status.select("recording", "subject")
-    ranked = regions.join(subjects, "recording").withColumn(
-        "rank",
-        F.row_number().over(
-            Window.partitionBy("subject").orderBy(
-                F.col("n_windows").desc(), "recording", "epoch_idx", "first_window"
-            )
-        ).cast("bigint"),
-    )
-    return ranked.where(F.col("rank") <= k).select(
-        "subject", "rank", "recording", "epoch_idx", "first_window", "n_windows", "end_step"
+    subjects = rs.recordings.select("recording", "subject")
+    order = [F.col("n_windows").desc(), "recording", "epoch_idx", "first_window"]
+    top = selection.top_k_per_group(
+        regions.join(subjects, "recording"), ["subject"], order, k, spread=["recording", "epoch_idx"]
     )
+    return top.select("subject", "rank", "recording", "epoch_idx", "first_window", "n_windows", "end_step")
 
 
 def word_flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,14 +273,27 @@ def _catalog_and_epochs(rs: RecordingSet):
     return listing.subject_catalog(rs.recordings), accepted_epochs(rs)
 
 
+def catalog_recordings(spark: SparkSession, data_dir: str, subject: str | None = None):
+    """The subject catalog and a RecordingSet that reads only catalog recordings.
+
+    Selections can only reach the recording the catalog opens for a subject,
+    so the other recordings' lines are dropped right after the scan.
+    """
+    inputs = RecordingInputs.load(spark, data_dir)
+    catalog = listing.subject_catalog(listing.recording_discovery(inputs.file_listing))
+    if subject is not None:
+        catalog = catalog.where(F.col("subject") == subject)
+    return catalog, RecordingSet.from_inputs(inputs, include=catalog)
+
+
 def first_epoch_per_word(spark: SparkSession, data_dir: str) -> DataFrame:
-    catalog, epochs = _catalog_and_epochs(recordings(spark, data_dir))
-    return selection.first_epoch_per_word(catalog, epochs)
+    catalog, rs = catalog_recordings(spark, data_dir)
+    return selection.first_epoch_per_word(catalog, accepted_epochs(rs))
 
 
 def all_selections_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    rs = recordings(spark, data_dir)
-    catalog, epochs = _catalog_and_epochs(rs)
+    catalog, rs = catalog_recordings(spark, data_dir)
+    epochs = accepted_epochs(rs)
     picks = selection.first_epoch_per_word(catalog, epochs)
     chosen = selection.select_epochs(rs.samples, picks)
     det = detect.mean_detector(chosen, DetectorParams())
@@ -298,8 +303,8 @@ def all_selections_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def epoch_series(spark: SparkSession, data_dir: str, subject: str = "sub000001", word: str = "river") -> DataFrame:
-    rs = recordings(spark, data_dir)
-    catalog, epochs = _catalog_and_epochs(rs)
+    catalog, rs = catalog_recordings(spark, data_dir, subject)
+    epochs = accepted_epochs(rs)
     return selection.epoch_series(rs.samples, catalog, epochs, subject, word)
 
 
@@ -332,9 +337,9 @@ def stimulus_type_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def _resolved_requests(spark: SparkSession, data_dir: str):
     from epochlens.operators import requests as req
 
-    rs = recordings(spark, data_dir)
-    catalog, epochs = _catalog_and_epochs(rs)
-    status = catalog.join(rs.status.select("recording", "status", "header"), "recording")
+    catalog, rs = catalog_recordings(spark, data_dir)
+    epochs = accepted_epochs(rs)
+    status = catalog.join(rs.status.select("recording", "status", "header"), "recording", "left")
     picks = selection.first_epoch_per_word(catalog, epochs)
     resolved = req.resolve_requests(read_table(spark, data_dir, "analysis_requests"), status, picks)
     return rs, resolved

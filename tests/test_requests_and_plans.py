@@ -112,3 +112,15 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001, scratch):
     text = plan_text(one)
     assert "PartitionFilters: [isnotnull(subject" in text
     assert "ReadSchema: struct<channel:string,value:double>" in text
+
+
+def test_top_k_per_group_matches_a_plain_ranking(spark):
+    from pyspark.sql import Window
+
+    # Made-up groups; group "g0" holds most rows, with ties in the score.
+    rows = [(f"g{i % 3 if i % 4 else 0}", i, (i * 7919) % 23) for i in range(600)]
+    df = spark.createDataFrame(rows, "g string, item bigint, score bigint")
+    order = [F.col("score").desc(), "item"]
+    got = selection.top_k_per_group(df, ["g"], order, 10, spread=["item"], buckets=8)
+    plain = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)).cast("bigint")).where("rank <= 10")
+    assert sorted(map(tuple, got.select("g", "rank", "item").collect())) == sorted(map(tuple, plain.select("g", "rank", "item").collect()))
