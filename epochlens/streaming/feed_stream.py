@@ -168,47 +168,43 @@ class FeedScorer:
         staged = f"{self.path('facts')}/batch={int(batch_id)}"
         if not exists(batch.sparkSession, staged):
             return
-        facts = batch.sparkSession.read.parquet(staged)
+        spark = batch.sparkSession
+        facts = spark.read.parquet(staged)
+        key = list(config.FEED_EPOCH_KEY)
+        comp = feed.epoch_completeness(facts, self.dictionary, self.samples_per_epoch).persist()
         try:
-            comp = feed.epoch_completeness(facts, self.dictionary, self.samples_per_epoch)
             samples = feed.complete_samples(facts, comp, self.samples_per_epoch)
             labels = comp.where("complete").select("session", "subject", "epoch_idx", "word", "stimulus_type")
-            dets = []
-            regions = []
+            detections = None
             for mode in self.modes:
-                det = detect.detector(mode, samples, self.params, key=list(config.FEED_EPOCH_KEY))
-                dets.append(
-                    det.join(labels, list(config.FEED_EPOCH_KEY)).select(
-                        F.lit(mode).alias("mode"), "session", "subject", "epoch_idx", "word", "stimulus_type",
-                        "window_start", "stat", "baseline", "flagged",
-                    )
+                det = detect.detector(mode, samples, self.params, key=key).join(labels, key).select(
+                    F.lit(mode).alias("mode"), *DETECTION_SCHEMA.fieldNames()[1:]
                 )
-                regions.append(
-                    detect.flagged_regions(det, self.params.window, list(config.FEED_EPOCH_KEY)).select(
-                        F.lit(mode).alias("mode"), "*"
-                    )
-                )
-            detections = dets[0]
-            for d in dets[1:]:
-                detections = detections.unionByName(d)
+                detections = det if detections is None else detections.unionByName(det)
             write_batch(detections, self.path("detections"), batch_id)
-            region_rows = regions[0]
-            for r in regions[1:]:
-                region_rows = region_rows.unionByName(r)
-            write_batch(region_rows, self.path("regions"), batch_id)
             write_batch(
                 comp.where(~F.col("complete")).select(*INCOMPLETE_SCHEMA.fieldNames()),
                 self.path("incomplete"),
                 batch_id,
             )
-            counts = detections.groupBy("mode", "subject", "word").agg(
-                F.count_distinct("session", "epoch_idx").alias("n_epochs"),
-                F.count("*").alias("n_windows"),
-                F.count_if("flagged").alias("n_flagged"),
-            )
-            write_batch(counts, self.path("counts"), batch_id)
         finally:
-            pass
+            comp.unpersist()
+        # Regions and counts read the detections just written instead of
+        # recomputing them; every complete epoch has n = samples_per_epoch.
+        written = f"{self.path('detections')}/batch={int(batch_id)}"
+        if not exists(spark, written):
+            return
+        scored = spark.read.schema(DETECTION_SCHEMA).parquet(written).withColumn(
+            "n", F.lit(int(self.samples_per_epoch)).cast("bigint")
+        )
+        regions = detect.flagged_regions(scored, self.params.window, ["mode", *key])
+        write_batch(regions.select(*REGION_SCHEMA.fieldNames()), self.path("regions"), batch_id)
+        counts = scored.groupBy("mode", "subject", "word").agg(
+            F.count_distinct("session", "epoch_idx").alias("n_epochs"),
+            F.count("*").alias("n_windows"),
+            F.count_if("flagged").alias("n_flagged"),
+        )
+        write_batch(counts, self.path("counts"), batch_id)
 
     def start(self, feed_stream: DataFrame, available_now: bool = True):
         self._ensure_clock()
@@ -267,17 +263,25 @@ class FeedScorer:
         )
 
 
-def replay(scorer: FeedScorer, feed_stream: DataFrame, feed_rows: DataFrame) -> None:
+def _open_state_rows(query) -> int:
+    progress = query.lastProgress or {}
+    return sum(int(op.get("numRowsTotal", 0)) for op in progress.get("stateOperators", []))
+
+
+def replay(scorer: FeedScorer, feed_stream: DataFrame, feed_rows: DataFrame, max_ticks: int = 3) -> None:
     """Run a finished feed to the end: consume it, then close every open epoch.
 
-    A watermark computed in one micro-batch takes effect in the next, so the
-    clock ticks twice: the first tick moves the watermark past the last epoch,
-    the second runs a batch under it, which evicts and scores what is left.
+    The clock ticks past the last epoch; the run that reads the tick moves
+    the watermark and Spark's following no-data batch evicts and scores what
+    is left. If state other than the heartbeats' own remains, it ticks again.
     """
     scorer.start(feed_stream).awaitTermination()
-    for _ in range(2):
+    for tick in range(1, max_ticks + 1):
         scorer.close_all(feed_rows)
-        scorer.start(feed_stream).awaitTermination()
+        query = scorer.start(feed_stream)
+        query.awaitTermination()
+        if _open_state_rows(query) <= tick:
+            break
 
 
 def new_run_dir(root: str, name: str) -> str:
