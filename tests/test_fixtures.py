@@ -167,3 +167,23 @@ def test_row_order_and_partitioning_do_not_matter(spark):
     shuffled = samples.orderBy("value", "channel").repartition(5)
     got = sorted(tuple(r) for r in detect.dual_detector(shuffled, DetectorParams(3, 2)).collect())
     assert got == expected
+
+
+def test_sweep_matches_each_setting_run_alone(spark):
+    from epochlens.plans import jobs
+    import os
+
+    samples = jobs.samples(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    sweep = {(r.mode, r.w, r.quarters, r.recording, r.epoch_idx): (r.n_windows, r.n_flagged, r.first_flagged)
+             for r in detect.parameter_sweep(samples, (5, 50), (1, 4)).collect()}
+    for w in (5, 50):
+        for q in (1, 4):
+            dual = detect.dual_detector(samples, DetectorParams(w, q)).collect()
+            for mode, col in (("mean", "mean_flagged"), ("variance", "variance_flagged")):
+                per_epoch = {}
+                for r in dual:
+                    per_epoch.setdefault((r.recording, r.epoch_idx), []).append((r.window_start, r[col]))
+                for (rec, ep), rows_ in per_epoch.items():
+                    flagged = [s for s, f in rows_ if f]
+                    expected = (len(rows_), len(flagged), min(flagged) if flagged else None)
+                    assert sweep[(mode, w, q, rec, ep)] == expected
