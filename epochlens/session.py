@@ -27,10 +27,12 @@ def build_session(master: str = "local[8]", app_name: str = "epochlens", **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by spark.checkpoint.dir.
+    """The shared checkpoint folder, as named by the session's spark.checkpoint.dir.
 
-    Raises if the session has none; callers that own the session (tests, local
-    runs) set one with ``ensure_checkpoint_dir`` first.
+    Jobs write their tables below it, so on a cluster it must be shared
+    storage. A local-mode session without one gets a fresh folder under the
+    system's temporary directory (one machine holds every task there); on a
+    cluster a missing setting is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -39,6 +41,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="epochlens-"))
+        return spark.sparkContext.getCheckpointDir()
     raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder for their tables")
 
 
