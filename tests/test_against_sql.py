@@ -2,7 +2,7 @@
 
 import pytest
 
-from epochlens.plans import jobs, reference_sql as ref
+from epochlens.plans import jobs, duckdb_sql as ref
 
 from tests.compare import assert_same, near_tie
 
