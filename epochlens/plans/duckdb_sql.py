@@ -199,3 +199,163 @@ SELECT m.recording, CAST(m.epoch_idx AS BIGINT) AS epoch_idx, m.word
 FROM markers m JOIN report r ON r.recording = m.recording
 WHERE r.n_epochs IS NOT NULL AND m.stimulus_type IS NULL
 """
+
+SUBJECT_CATALOG_SQL = f"""
+WITH {INGEST_CTES}
+SELECT subject, max(recording) AS recording, count(*) AS n_recordings FROM recs GROUP BY subject
+"""
+
+DICTIONARY_CONFLICTS_SQL = f"""
+WITH {INGEST_CTES},
+listed AS (SELECT line_no, fields[1] AS word, fields[2] AS stimulus_type FROM word_lines)
+SELECT word, count(*) AS n_lines, list(stimulus_type ORDER BY line_no) AS types,
+       arg_max(stimulus_type, line_no) AS final_type, count(DISTINCT stimulus_type) > 1 AS conflicting
+FROM listed GROUP BY word HAVING count(*) >= 2
+"""
+
+CHANNEL_LAYOUTS_SQL = f"""
+WITH {INGEST_CTES}
+SELECT array_to_string(chan, ',') AS layout, CAST(any_value(len(chan)) AS BIGINT) AS n_channels,
+       count(*) AS n_recordings, min(recording) AS first_recording
+FROM cells WHERE line_no = 0 GROUP BY array_to_string(chan, ',')
+"""
+
+BAD_SAMPLE_LINES_SQL = f"""
+WITH {INGEST_CTES}
+SELECT c.recording, CAST(c.line_no AS BIGINT) AS line_no, CAST(c.epoch_idx AS BIGINT) AS epoch_idx,
+       CASE WHEN len(c.chan) <> r.n_channels THEN 'field_count' ELSE 'bad_value' END AS problem,
+       CASE WHEN len(c.chan) <> r.n_channels THEN NULL
+            ELSE list_filter(c.chan, lambda x: try_cast(x AS DOUBLE) IS NULL)[1] END AS bad_field
+FROM cells c JOIN report r ON r.recording = c.recording
+WHERE r.n_epochs IS NOT NULL AND c.pos >= 1
+  AND (len(c.chan) <> r.n_channels OR len(list_filter(c.chan, lambda x: try_cast(x AS DOUBLE) IS NULL)) > 0)
+"""
+
+MOVING_VARIANCE_SQL = f"""
+WITH {INGEST_CTES}, {_CHANNEL_WINDOWS}
+SELECT recording, CAST(epoch_idx AS BIGINT) AS epoch_idx, channel, CAST(time_step AS BIGINT) AS window_start,
+       CAST(least(10, n - time_step + 1) AS BIGINT) AS n_values, wvar AS moving_variance
+FROM chan_win WHERE time_step <= greatest(n - 9, 1)
+"""
+
+EPOCH_BASELINES_SQL = f"""
+WITH {INGEST_CTES}, {_CHANNEL_WINDOWS}
+SELECT recording, CAST(epoch_idx AS BIGINT) AS epoch_idx, CAST(max(n) AS BIGINT) AS n_steps,
+       CAST(max(b) AS BIGINT) AS block_len, avg(bsum / b) AS mean_baseline, var_pop(bvar) AS variance_baseline
+FROM chan_block WHERE n >= 4 GROUP BY recording, epoch_idx
+"""
+
+FLAGGED_REGIONS_SQL = f"""
+WITH {INGEST_CTES}, {_CHANNEL_WINDOWS},
+flags AS (
+  SELECT recording, epoch_idx, window_start,
+         window_start - row_number() OVER (PARTITION BY recording, epoch_idx ORDER BY window_start) AS run
+  FROM per_window
+  WHERE NOT isnan(mean_stat) AND NOT isnan(mean_baseline) AND mean_stat > mean_baseline
+)
+SELECT recording, CAST(epoch_idx AS BIGINT) AS epoch_idx, CAST(min(window_start) AS BIGINT) AS first_window,
+       CAST(max(window_start) AS BIGINT) AS last_window, CAST(max(window_start) - min(window_start) + 1 AS BIGINT) AS n_windows,
+       CAST(least(max(window_start) + 9, 512) AS BIGINT) AS end_step
+FROM flags GROUP BY recording, epoch_idx, run
+"""
+
+# The live feed: per sample, the earliest arrival among rows with a value,
+# then the greatest value (NaN above every number).
+FEED_CTES = """
+ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY session, epoch_idx, channel, time_step
+           ORDER BY arrival_ts, CASE WHEN isnan(value) THEN 1 ELSE 0 END DESC, value DESC) AS rn
+  FROM sample_feed WHERE value IS NOT NULL
+),
+store AS (
+  SELECT session, subject, epoch_idx, word, channel, time_step, value, epoch_ts, arrival_ts FROM ranked WHERE rn = 1
+)
+"""
+
+FEED_SAMPLE_STORE_SQL = f"""
+WITH {FEED_CTES}
+SELECT * FROM store
+"""
+
+TIME_STEP_NUMBERING_SQL = f"""
+WITH {FEED_CTES}
+SELECT session, epoch_idx, channel, time_step,
+       row_number() OVER (PARTITION BY session, epoch_idx, channel ORDER BY time_step) AS position
+FROM store
+"""
+
+RAGGED_EPOCHS_SQL = f"""
+WITH {FEED_CTES},
+lens AS (SELECT session, epoch_idx, channel, count(*) AS len FROM store GROUP BY ALL)
+SELECT session, epoch_idx, count(*) AS n_channels, min(len) AS min_len, max(len) AS max_len
+FROM lens GROUP BY session, epoch_idx HAVING min(len) <> max(len)
+"""
+
+STREAM_RESENT_SAMPLES_SQL = """
+SELECT session, epoch_idx, channel, time_step, count(*) AS n_rows,
+       min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival,
+       (count(value) = 0 OR (count(value) = count(*) AND count(DISTINCT value) = 1)) AS values_agree
+FROM sample_feed GROUP BY session, epoch_idx, channel, time_step HAVING count(*) >= 2
+"""
+
+STREAM_LATE_SAMPLES_SQL = """
+SELECT DISTINCT session, epoch_idx, channel, time_step, arrival_ts,
+       (epoch_us(arrival_ts) - epoch_us(epoch_ts)) / 1e6 - 300.0 AS late_seconds
+FROM sample_feed
+WHERE value IS NOT NULL AND arrival_ts > epoch_ts + INTERVAL 5 MINUTE
+"""
+
+_FEED_EPOCHS = f"""
+{INGEST_CTES},
+counted AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY session, epoch_idx, channel, time_step
+           ORDER BY arrival_ts, CASE WHEN isnan(value) THEN 1 ELSE 0 END DESC, value DESC) AS rn
+  FROM sample_feed WHERE value IS NOT NULL AND arrival_ts <= epoch_ts + INTERVAL 5 MINUTE
+),
+best AS (SELECT * FROM counted WHERE rn = 1 AND time_step BETWEEN 1 AND 512),
+feed_epochs AS (
+  SELECT f.session, any_value(f.subject) AS subject, f.epoch_idx, any_value(f.word) AS word,
+         count(DISTINCT f.channel) AS n_channels
+  FROM sample_feed f GROUP BY f.session, f.epoch_idx
+),
+judged AS (
+  SELECT e.*, d.stimulus_type, e.n_channels * 512 AS n_expected,
+         (SELECT count(*) FROM best b WHERE b.session = e.session AND b.epoch_idx = e.epoch_idx) AS n_counted
+  FROM feed_epochs e LEFT JOIN dictionary d ON d.word = e.word
+)
+"""
+
+STREAM_INCOMPLETE_EPOCHS_SQL = f"""
+WITH {_FEED_EPOCHS}
+SELECT session, subject, CAST(epoch_idx AS BIGINT) AS epoch_idx, word,
+       CASE WHEN stimulus_type IS NULL THEN 'unknown_word' ELSE 'missing_samples' END AS reason,
+       CAST(n_channels AS BIGINT) AS n_channels, CAST(n_expected AS BIGINT) AS n_expected, CAST(n_counted AS BIGINT) AS n_counted
+FROM judged WHERE stimulus_type IS NULL OR n_counted <> n_expected
+"""
+
+STREAM_EPOCH_DETECTION_SQL = f"""
+WITH {_FEED_EPOCHS},
+complete AS (SELECT * FROM judged WHERE stimulus_type IS NOT NULL AND n_counted = n_expected),
+s AS (
+  SELECT b.session, b.epoch_idx, b.channel, b.time_step, b.value
+  FROM best b JOIN complete c ON c.session = b.session AND c.epoch_idx = b.epoch_idx
+),
+w AS (
+  SELECT session, epoch_idx, channel, time_step,
+         sum(value) OVER (PARTITION BY session, epoch_idx, channel ORDER BY time_step
+                          ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS wsum
+  FROM s
+),
+blk AS (SELECT session, epoch_idx, channel, sum(value) / 512.0 AS bmean FROM s GROUP BY ALL),
+pw AS (
+  SELECT w.session, w.epoch_idx, w.time_step AS window_start, avg(w.wsum / 10.0) AS stat, avg(b.bmean) AS baseline
+  FROM w JOIN blk b USING (session, epoch_idx, channel)
+  WHERE w.time_step <= 503 GROUP BY ALL
+)
+SELECT pw.session, c.subject, CAST(pw.epoch_idx AS BIGINT) AS epoch_idx, c.word, c.stimulus_type,
+       CAST(pw.window_start AS BIGINT) AS window_start, pw.stat, pw.baseline,
+       coalesce(NOT isnan(pw.stat) AND NOT isnan(pw.baseline) AND pw.stat > pw.baseline, false) AS flagged
+FROM pw JOIN complete c ON c.session = pw.session AND c.epoch_idx = pw.epoch_idx
+"""

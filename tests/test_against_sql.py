@@ -2,7 +2,7 @@
 
 import pytest
 
-from epochlens.plans import jobs, duckdb_sql as ref
+from epochlens.plans import feed_jobs, jobs, store, duckdb_sql as ref
 
 from tests.compare import assert_same, near_tie
 
@@ -17,6 +17,23 @@ CASES = [
     ("epoch_summary", ref.EPOCH_SUMMARY_SQL, ["recording", "epoch_idx"], None),
     ("dictionary_scan", ref.DICTIONARY_SCAN_SQL, ["word"], None),
     ("unknown_words", ref.UNKNOWN_WORDS_SQL, ["recording", "epoch_idx"], None),
+    ("subject_catalog", ref.SUBJECT_CATALOG_SQL, ["subject"], None),
+    ("dictionary_conflicts", ref.DICTIONARY_CONFLICTS_SQL, ["word"], None),
+    ("channel_layouts", ref.CHANNEL_LAYOUTS_SQL, ["layout"], None),
+    ("bad_sample_lines", ref.BAD_SAMPLE_LINES_SQL, ["recording", "line_no"], None),
+    ("moving_variance", ref.MOVING_VARIANCE_SQL, ["recording", "epoch_idx", "channel", "window_start"], None),
+    ("epoch_baselines", ref.EPOCH_BASELINES_SQL, ["recording", "epoch_idx"], None),
+    ("flagged_regions", ref.FLAGGED_REGIONS_SQL, ["recording", "epoch_idx", "first_window"], None),
+]
+
+FEED_CASES = [
+    ("feed_sample_store", ref.FEED_SAMPLE_STORE_SQL, ["session", "epoch_idx", "channel", "time_step"]),
+    ("time_step_numbering", ref.TIME_STEP_NUMBERING_SQL, ["session", "epoch_idx", "channel", "time_step"]),
+    ("ragged_epochs", ref.RAGGED_EPOCHS_SQL, ["session", "epoch_idx"]),
+    ("stream_resent_samples", ref.STREAM_RESENT_SAMPLES_SQL, ["session", "epoch_idx", "channel", "time_step"]),
+    ("stream_late_samples", ref.STREAM_LATE_SAMPLES_SQL, ["session", "epoch_idx", "channel", "time_step", "arrival_ts"]),
+    ("stream_incomplete_epochs", ref.STREAM_INCOMPLETE_EPOCHS_SQL, ["session", "epoch_idx"]),
+    ("stream_epoch_detection", ref.STREAM_EPOCH_DETECTION_SQL, ["session", "epoch_idx", "window_start"]),
 ]
 
 
@@ -26,3 +43,11 @@ def test_job_matches_sql(spark, request, folder, name, sql, key, tie):
     path = request.getfixturevalue(folder)
     df = getattr(jobs, name)(spark, path)
     assert_same(df, path, sql, key, tie)
+
+
+@pytest.mark.parametrize("name,sql,key", FEED_CASES, ids=[c[0] for c in FEED_CASES])
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_feed_job_matches_sql(spark, request, folder, name, sql, key):
+    path = request.getfixturevalue(folder)
+    df = getattr(feed_jobs, name)(spark, path)
+    assert_same(df, path, sql, key, near_tie)
