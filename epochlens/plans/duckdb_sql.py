@@ -359,3 +359,80 @@ SELECT pw.session, c.subject, CAST(pw.epoch_idx AS BIGINT) AS epoch_idx, c.word,
        coalesce(NOT isnan(pw.stat) AND NOT isnan(pw.baseline) AND pw.stat > pw.baseline, false) AS flagged
 FROM pw JOIN complete c ON c.session = pw.session AND c.epoch_idx = pw.epoch_idx
 """
+
+# Analysis requests: defaults, the catalog recording, its first epoch of the
+# word, the named channels it has, and the first failing check.
+_REQUEST_CTES = f"""
+{INGEST_CTES},
+req AS (
+  SELECT DISTINCT ON (request_id) request_id, subject, word, coalesce(mode, 'mean') AS mode,
+         coalesce(window_size, 10) AS w, coalesce(quarters, 4) AS q, channels
+  FROM analysis_requests
+),
+catalog AS (SELECT subject, max(recording) AS recording FROM recs GROUP BY subject),
+cat_status AS (
+  SELECT c.subject, c.recording, r.header, (len(r.problems) = 0 AND r.n_epochs > 0) AS accepted
+  FROM catalog c JOIN report r ON r.recording = c.recording
+),
+first_ep AS (
+  SELECT recording, word, min(epoch_idx) AS epoch_idx
+  FROM (SELECT DISTINCT recording, epoch_idx, word FROM samples) GROUP BY recording, word
+),
+resolved AS (
+  SELECT q.*, cs.recording, cs.accepted, f.epoch_idx,
+         CASE WHEN q.channels IS NULL THEN cs.header
+              ELSE list_filter(cs.header, lambda h: list_contains(q.channels, h)) END AS chosen
+  FROM req q LEFT JOIN cat_status cs ON cs.subject = q.subject
+             LEFT JOIN first_ep f ON f.recording = cs.recording AND f.word = q.word
+),
+judged AS (
+  SELECT *, CASE WHEN mode NOT IN ('mean', 'variance') THEN 'bad_mode'
+                 WHEN w < 1 THEN 'bad_window_size'
+                 WHEN q < 1 THEN 'bad_quarters'
+                 WHEN recording IS NULL THEN 'unknown_subject'
+                 WHEN NOT accepted THEN 'rejected_recording'
+                 WHEN epoch_idx IS NULL THEN 'word_not_found'
+                 WHEN len(chosen) = 0 THEN 'no_channels' END AS reason
+  FROM resolved
+)
+"""
+
+REQUEST_VALIDATION_SQL = f"""
+WITH {_REQUEST_CTES}
+SELECT request_id, reason FROM judged WHERE reason IS NOT NULL
+"""
+
+DETECT_SELECTION_SQL = f"""
+WITH {_REQUEST_CTES},
+sel AS (
+  SELECT j.request_id, j.recording, j.epoch_idx, j.mode, j.w, j.q, s.channel, s.time_step, s.value
+  FROM judged j JOIN samples s ON s.recording = j.recording AND s.epoch_idx = j.epoch_idx
+  WHERE j.reason IS NULL AND list_contains(j.chosen, s.channel)
+),
+win AS (
+  SELECT *, count(*) OVER (PARTITION BY request_id, channel) AS n,
+         sum(value) OVER (PARTITION BY request_id, channel ORDER BY time_step
+                          ROWS BETWEEN CURRENT ROW AND w - 1 FOLLOWING) AS wsum,
+         var_pop(value) OVER (PARTITION BY request_id, channel ORDER BY time_step
+                              ROWS BETWEEN CURRENT ROW AND w - 1 FOLLOWING) AS wvar
+  FROM sel
+),
+blk AS (
+  SELECT request_id, channel, (any_value(n) // 4) * any_value(q) AS b,
+         sum(value) FILTER (WHERE time_step <= (n // 4) * q) AS bsum,
+         var_pop(value) FILTER (WHERE time_step <= (n // 4) * q) AS bvar
+  FROM win GROUP BY request_id, channel
+),
+pw AS (
+  SELECT w.request_id, any_value(w.recording) AS recording, any_value(w.epoch_idx) AS epoch_idx,
+         any_value(w.mode) AS mode, w.time_step AS window_start,
+         CASE WHEN any_value(w.mode) = 'mean' THEN avg(w.wsum / w.w) ELSE var_pop(w.wvar) END AS stat,
+         CASE WHEN any_value(w.mode) = 'mean' THEN avg(b.bsum / b.b) ELSE var_pop(b.bvar) END AS baseline
+  FROM win w JOIN blk b ON b.request_id = w.request_id AND b.channel = w.channel
+  WHERE b.b >= 1 AND w.time_step <= greatest(w.n - w.w + 1, 1)
+  GROUP BY w.request_id, w.time_step
+)
+SELECT request_id, recording, CAST(epoch_idx AS BIGINT) AS epoch_idx, mode, CAST(window_start AS BIGINT) AS window_start,
+       stat, baseline, coalesce(NOT isnan(stat) AND NOT isnan(baseline) AND stat > baseline, false) AS flagged
+FROM pw
+"""

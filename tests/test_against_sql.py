@@ -24,6 +24,8 @@ CASES = [
     ("moving_variance", ref.MOVING_VARIANCE_SQL, ["recording", "epoch_idx", "channel", "window_start"], None),
     ("epoch_baselines", ref.EPOCH_BASELINES_SQL, ["recording", "epoch_idx"], None),
     ("flagged_regions", ref.FLAGGED_REGIONS_SQL, ["recording", "epoch_idx", "first_window"], None),
+    ("request_validation", ref.REQUEST_VALIDATION_SQL, ["request_id"], None),
+    ("detect_selection", ref.DETECT_SELECTION_SQL, ["request_id", "window_start"], near_tie),
 ]
 
 FEED_CASES = [
