@@ -83,17 +83,37 @@ def selection_values(catalog: DataFrame, dictionary: DataFrame) -> DataFrame:
     return subjects.unionByName(words).distinct()
 
 
-def repeated_word_epochs(epochs: DataFrame) -> DataFrame:
+def rank_within(df: DataFrame, group: list[str], order: str, bucket_size: int = 1024) -> DataFrame:
+    """Adds ``rank``: 1 + the number of rows of the same group with a lower ``order``.
+
+    ``order`` must be a non-negative integer column, unique within a group. A
+    group may hold a large share of all rows, so rows are cut into buckets of
+    ``bucket_size`` consecutive order values: the rows before each bucket are
+    counted from a small per-bucket aggregate, and the ranking window only
+    ever spans one bucket of one group.
+    """
+    bucketed = df.withColumn("rank_bucket", F.floor(F.col(order) / int(bucket_size)).cast("bigint"))
+    counts = bucketed.groupBy(*group, "rank_bucket").agg(F.count("*").alias("bucket_rows"))
+    earlier = Window.partitionBy(*group).orderBy("rank_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("rows_before", F.coalesce(F.sum("bucket_rows").over(earlier), F.lit(0)))
+    within = Window.partitionBy(*group, "rank_bucket").orderBy(order)
+    return (
+        bucketed.join(offsets.select(*group, "rank_bucket", "rows_before"), [*group, "rank_bucket"])
+        .withColumn("rank", (F.col("rows_before") + F.row_number().over(within)).cast("bigint"))
+        .drop("rank_bucket", "rows_before")
+    )
+
+
+def repeated_word_epochs(epochs: DataFrame, bucket_size: int = 1024) -> DataFrame:
     """Epochs whose word already labelled an earlier epoch of the same recording."""
-    by_word = Window.partitionBy("recording", "word").orderBy("epoch_idx")
-    ranked = epochs.select(
-        "recording",
-        "epoch_idx",
-        "word",
-        F.min("epoch_idx").over(by_word).alias("first_epoch_idx"),
-        F.row_number().over(by_word).cast("bigint").alias("occurrence"),
+    group = ["recording", "word"]
+    firsts = epochs.groupBy(*group).agg(F.min("epoch_idx").alias("first_epoch_idx"))
+    ranked = rank_within(epochs.select("recording", "epoch_idx", "word"), group, "epoch_idx", bucket_size)
+    return (
+        ranked.where(F.col("rank") >= 2)
+        .join(firsts, group)
+        .select("recording", "epoch_idx", "word", "first_epoch_idx", F.col("rank").alias("occurrence"))
     )
-    return ranked.where(F.col("occurrence") >= 2)
 
 
 def stimulus_type_balance(epochs: DataFrame) -> DataFrame:

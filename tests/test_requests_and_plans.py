@@ -124,3 +124,17 @@ def test_top_k_per_group_matches_a_plain_ranking(spark):
     got = selection.top_k_per_group(df, ["g"], order, 10, spread=["item"], buckets=8)
     plain = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)).cast("bigint")).where("rank <= 10")
     assert sorted(map(tuple, got.select("g", "rank", "item").collect())) == sorted(map(tuple, plain.select("g", "rank", "item").collect()))
+
+
+def test_rank_within_buckets_matches_a_plain_ranking(spark):
+    from pyspark.sql import Window
+
+    # Made-up epochs: recording "a" repeats one word many times.
+    rows = [("a", i, "w" if i % 5 else "v") for i in range(0, 700, 1)] + [("b", i, "w") for i in range(0, 40, 3)]
+    df = spark.createDataFrame(rows, "recording string, epoch_idx bigint, word string")
+    got = selection.rank_within(df, ["recording", "word"], "epoch_idx", bucket_size=16)
+    plain = df.withColumn("rank", F.row_number().over(Window.partitionBy("recording", "word").orderBy("epoch_idx")).cast("bigint"))
+    cols = ["recording", "epoch_idx", "word", "rank"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, plain.select(*cols).collect()))
+    rep = selection.repeated_word_epochs(df, bucket_size=16).where("recording = 'b'").orderBy("epoch_idx").collect()
+    assert [(r.epoch_idx, r.first_epoch_idx, r.occurrence) for r in rep][:3] == [(3, 0, 2), (6, 0, 3), (9, 0, 4)]
