@@ -222,21 +222,32 @@ class RecordingSet:
         )
 
     # ------------------------------------------------------------ epoch layout
-    def epoch_status(self, accepted_only: bool = False) -> DataFrame:
+    def epoch_status(self, accepted_only: bool = False, chunk: int = 4096) -> DataFrame:
         """One row per (recording, epoch_idx) of recordings cut into whole epochs.
 
         Joining lines to this on (recording, epoch_idx) keeps the lines'
-        existing hash partitioning, so only this small side moves.
+        existing hash partitioning, so only this small side moves. Epoch rows
+        are generated in two steps (chunks of ``chunk`` epochs, spread over
+        tasks, then the epochs of each chunk), so even a recording with a
+        huge number of epochs is expanded by many tasks.
         """
         rows = self.status.where(F.col("n_epochs") > 0)
         if accepted_only:
             rows = rows.where(F.col("status") == "ok")
-        return rows.select(
+        size = int(chunk)
+        n_chunks = F.floor((F.col("n_epochs") - 1) / size).cast("bigint")
+        chunks = rows.select(
+            "recording", "subject", "header", "status", "n_epochs",
+            F.explode(F.sequence(F.lit(0).cast("bigint"), n_chunks)).alias("epoch_chunk"),
+        ).repartition("recording", "epoch_chunk")
+        first = F.col("epoch_chunk") * size
+        last = F.least(first + size, F.col("n_epochs")) - 1
+        return chunks.select(
             "recording",
             "subject",
             "header",
             "status",
-            F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_epochs") - 1)).alias("epoch_idx"),
+            F.explode(F.sequence(first, last)).alias("epoch_idx"),
         )
 
     def _even_lines(self) -> DataFrame:
