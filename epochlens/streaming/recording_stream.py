@@ -2,11 +2,10 @@
 
 The listing and the lines arrive as two streams; they are read as one
 stream of tagged rows so that one checkpoint tracks both. Each micro-batch
-stages its rows (``staged/listing``, ``staged/lines``, one ``batch=<id>``
-partition each, replaced on replay) and then runs the sample store over
-everything staged: a recording is taken once its listing row is in and the
-bytes of its distinct lines (plus one line feed each) add up to its size;
-an empty file is complete at once. The store decides each complete recording
+adds its rows to the inputs still pending from earlier batches and runs the
+sample store over them: a recording is taken once its listing row is in and
+the bytes of its distinct lines (plus one line feed each) add up to its
+size; an empty file is complete at once. The store decides each complete recording
 exactly once (accepted rows or a rejection report) and never revisits it, so
 the final table does not depend on arrival order, batch boundaries or
 restarts.
@@ -18,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from epochlens import config
 from epochlens.plans.store import SampleStore
+from epochlens.session import exists
 from epochlens.sources.tables import RecordingInputs
-from epochlens.streaming.sinks import read_batches, write_batch
 
 LISTING_SCHEMA = T.StructType(
     [
@@ -60,24 +60,75 @@ def tagged(listing_stream: DataFrame, lines_stream: DataFrame) -> DataFrame:
 
 
 class RecordingStream:
+    """Streamed ingest of a landing folder into a ``SampleStore``.
+
+    Micro-batch ``b`` reads the pending inputs left by the last finished
+    batch, adds its own rows, runs the store (which decides every complete
+    recording once), and writes what is still undecided as the pending
+    inputs of generation ``b``. A batch therefore reads only rows of
+    undecided recordings, never the whole history. A replayed batch starts
+    again from the same earlier generation and rewrites its own.
+    """
+
     def __init__(self, spark: SparkSession, root: str, stimulus_lines: DataFrame, **options) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.stimulus_lines = stimulus_lines
         self.options = options
+        self.folder = options.get("folder", config.DEFAULT_RECORDING_FOLDER)
         self.store = SampleStore(spark, f"{self.root}/store", retry_rejected=False)
 
-    def staged_inputs(self) -> RecordingInputs:
-        listing = read_batches(self.spark, f"{self.root}/staged/listing", LISTING_SCHEMA)
-        lines = read_batches(self.spark, f"{self.root}/staged/lines", LINES_SCHEMA)
-        return RecordingInputs(listing.dropDuplicates(["path"]), lines, self.stimulus_lines)
+    def _path(self, what: str, generation: int) -> str:
+        return f"{self.root}/{what}/gen={int(generation)}"
+
+    def _last_generation(self, before: int) -> int | None:
+        marks = f"{self.root}/generations"
+        if not exists(self.spark, marks):
+            return None
+        row = (
+            self.spark.read.parquet(marks)
+            .where(F.col("gen") < int(before))
+            .agg(F.max("gen").alias("gen"))
+            .first()
+        )
+        return None if row is None or row.gen is None else int(row.gen)
+
+    def _candidate(self, path: F.Column) -> F.Column:
+        """Paths that can be recordings: '.csv' names directly in the recording folder."""
+        return (F.regexp_extract(path, r"^(.*)/[^/]*$", 1) == F.lit(self.folder)) & path.endswith(".csv")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(F.col("kind") == "listing").select(*LISTING_SCHEMA.fieldNames()),
-                    f"{self.root}/staged/listing", batch_id)
-        write_batch(batch.where(F.col("kind") == "line").select(*LINES_SCHEMA.fieldNames()),
-                    f"{self.root}/staged/lines", batch_id)
-        self.store.run(self.staged_inputs(), **self.options)
+        spark = batch.sparkSession
+        new_listing = batch.where(F.col("kind") == "listing").select(*LISTING_SCHEMA.fieldNames())
+        new_lines = batch.where(F.col("kind") == "line").select(*LINES_SCHEMA.fieldNames())
+        prev = self._last_generation(batch_id)
+        if prev is not None:
+            new_listing = spark.read.schema(LISTING_SCHEMA).parquet(self._path("pending_listing", prev)).unionByName(new_listing)
+            new_lines = spark.read.schema(LINES_SCHEMA).parquet(self._path("pending_lines", prev)).unionByName(new_lines)
+        new_listing.write.mode("overwrite").parquet(self._path("inputs_listing", batch_id))
+        new_lines.write.mode("overwrite").parquet(self._path("inputs_lines", batch_id))
+        listing = spark.read.schema(LISTING_SCHEMA).parquet(self._path("inputs_listing", batch_id))
+        lines = spark.read.schema(LINES_SCHEMA).parquet(self._path("inputs_lines", batch_id))
+        self.store.run(RecordingInputs(listing.dropDuplicates(["path"]), lines, self.stimulus_lines), **self.options)
+        decided = self.store.manifest().select("recording").distinct()
+        name = F.substring_index(F.col("path"), "/", -1)
+        pending_listing = (
+            listing.where(self._candidate(F.col("path")) & ~F.col("is_dir"))
+            .withColumn("recording", name)
+            .join(decided, "recording", "left_anti")
+            .drop("recording")
+        )
+        pending_lines = (
+            lines.where(self._candidate(F.col("path")))
+            .withColumn("recording", name)
+            .join(decided, "recording", "left_anti")
+            .drop("recording")
+        )
+        pending_listing.write.mode("overwrite").parquet(self._path("pending_listing", batch_id))
+        pending_lines.write.mode("overwrite").parquet(self._path("pending_lines", batch_id))
+        spark.createDataFrame([(int(batch_id),)], "gen bigint").write.mode("append").parquet(
+            f"{self.root}/generations"
+        )
 
     def start(self, listing_stream: DataFrame, lines_stream: DataFrame, available_now: bool = True):
         writer = (

@@ -73,3 +73,41 @@ def test_text_files_read_like_the_tables(spark, sf001, scratch):
     assert rows(rs.validation_report().where("status != 'rejected' or not array_contains(problems, 'empty')")) == rows(
         expected.validation_report().where("status != 'rejected' or not array_contains(problems, 'empty')")
     )
+
+
+def test_streamed_ingest_over_several_landings(spark, sf001, scratch):
+    tables = RecordingInputs.load(spark, sf001)
+    landing = os.path.join(scratch, "landing")
+
+    def land(df, name, part):
+        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(landing, name, f"part{part}"))
+
+    paths = sorted(r.path for r in tables.file_listing.select("path").collect())
+    land(tables.file_listing.where(F.col("path").isin(paths[::2])), "file_listing", 1)
+    land(tables.file_listing.where(~F.col("path").isin(paths[::2])), "file_listing", 2)
+    land(tables.recording_lines.where(F.col("line_no") < 300), "recording_lines", 1)
+    land(tables.recording_lines.where(F.col("line_no").between(300, 700)), "recording_lines", 2)
+    land(tables.recording_lines.where(F.col("line_no") > 700), "recording_lines", 3)
+
+    def run(listing_parts, line_parts):
+        target = os.path.join(scratch, "incoming")
+        for name, parts in (("file_listing", listing_parts), ("recording_lines", line_parts)):
+            os.makedirs(os.path.join(target, name), exist_ok=True)
+            for part in parts:
+                src = os.path.join(landing, name, f"part{part}")
+                for f in os.listdir(src):
+                    dst = os.path.join(target, name, f"part{part}-{f}")
+                    if f.endswith(".parquet") and not os.path.exists(dst):
+                        os.link(os.path.join(src, f), dst)
+        listing = spark.readStream.schema(LISTING_SCHEMA).option("maxFilesPerTrigger", 1).parquet(os.path.join(target, "file_listing"))
+        lines = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(os.path.join(target, "recording_lines"))
+        stream.start(listing, lines).awaitTermination()
+
+    stream = RecordingStream(spark, job_folder(spark, "test_landings"), tables.stimulus_lines)
+    run([1], [1])
+    run([1, 2], [1, 2])
+    run([1, 2], [1, 2, 3])
+    expected = RecordingSet.from_inputs(tables)
+    assert rows(stream.samples()) == rows(expected.samples.select(*stores.SAMPLE_COLUMNS))
+    rejected = {r.recording for r in expected.status.where("status = 'rejected'").collect()}
+    assert {r.recording for r in stream.rejected().collect()} == rejected
