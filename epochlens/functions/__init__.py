@@ -2,7 +2,6 @@
 
 from epochlens.functions.text import (
     channel_fields,
-    field_count_ok,
     first_bad_field,
     parse_values,
     split_fields,
@@ -14,7 +13,6 @@ from epochlens.functions.compare import exceeds
 __all__ = [
     "channel_fields",
     "exceeds",
-    "field_count_ok",
     "first_bad_field",
     "parse_values",
     "split_fields",

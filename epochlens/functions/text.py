@@ -48,10 +48,6 @@ def first_bad_field(channel_texts: Column) -> Column:
     return F.get(bad, 0)
 
 
-def field_count_ok(channel_texts: Column, n_channels: Column) -> Column:
-    return F.size(channel_texts) == n_channels
-
-
 def subject_of(file_name: Column) -> Column:
     """The subject code: the file name up to its first '_', or all of it."""
     return F.substring_index(file_name, "_", 1)

@@ -12,7 +12,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epochlens.sources.listing import subject_catalog
 
 EPOCH_COLUMNS = ("recording", "subject", "epoch_idx", "word", "stimulus_type")
 
@@ -145,7 +144,3 @@ def top_k_per_group(
     )
     ranked = survivors.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
     return ranked.where(F.col("rank") <= k).drop("bucket")
-
-
-def catalog_of(recordings: DataFrame) -> DataFrame:
-    return subject_catalog(recordings.select("recording"))

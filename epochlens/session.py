@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -62,18 +61,16 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/epochlens/{name}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme, for APIs that need a plain local path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through Hadoop's file system so any scheme works."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """Whether a folder or file exists, on any file system Spark can read.
 
+    Resolving a Parquet source checks its path before anything is read, and
+    with a schema given no file is opened.
+    """
+    from pyspark.errors import AnalysisException
 
-def environ_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")
+    try:
+        spark.read.schema("probe int").parquet(path)
+    except AnalysisException:
+        return False
+    return True

@@ -23,7 +23,6 @@ epoch into the job's own clock folder, which closes every remaining epoch.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -282,7 +281,3 @@ def replay(scorer: FeedScorer, feed_stream: DataFrame, feed_rows: DataFrame, max
         query.awaitTermination()
         if _open_state_rows(query) <= tick:
             break
-
-
-def new_run_dir(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/epochlens/{name}/{uuid.uuid4().hex}"

@@ -90,7 +90,13 @@ def test_request_reasons_in_order(spark, sf01):
 
 
 def plan_text(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("mode", ["mean", "variance"])
