@@ -436,3 +436,113 @@ SELECT request_id, recording, CAST(epoch_idx AS BIGINT) AS epoch_idx, mode, CAST
        stat, baseline, coalesce(NOT isnan(stat) AND NOT isnan(baseline) AND stat > baseline, false) AS flagged
 FROM pw
 """
+
+RECORDING_DISCOVERY_SQL = f"""
+WITH {INGEST_CTES}
+SELECT recording, path FROM recs
+"""
+
+NUMBERED_LINES_SQL = f"""
+WITH {INGEST_CTES}
+SELECT recording, line_no, line FROM lines
+"""
+
+CHANNEL_PROJECTION_SQL = f"""
+WITH {INGEST_CTES}
+SELECT recording, line_no, CAST(i - 1 AS BIGINT) AS field_idx, chan[i] AS field
+FROM (SELECT recording, line_no, chan, unnest(range(1, len(chan) + 1)) AS i FROM cells
+      WHERE line_no = 0 OR (line_no - 1) % 513 <> 0)
+"""
+
+HEADER_CHANNELS_SQL = f"""
+WITH {INGEST_CTES}
+SELECT recording, CAST(i - 1 AS BIGINT) AS channel_idx, chan[i] AS channel
+FROM (SELECT recording, chan, unnest(range(1, len(chan) + 1)) AS i FROM cells WHERE line_no = 0)
+"""
+
+EPOCH_SEGMENTATION_SQL = f"""
+WITH {INGEST_CTES}
+SELECT c.recording, c.line_no, CAST(c.epoch_idx AS BIGINT) AS epoch_idx, CAST(c.pos AS BIGINT) AS pos
+FROM cells c JOIN report r ON r.recording = c.recording
+WHERE r.n_epochs IS NOT NULL AND c.line_no >= 1
+"""
+
+EPOCH_MARKERS_SQL = f"""
+WITH {INGEST_CTES}
+SELECT m.recording, CAST(m.epoch_idx AS BIGINT) AS epoch_idx, m.word
+FROM markers m JOIN report r ON r.recording = m.recording WHERE r.n_epochs IS NOT NULL
+"""
+
+STIMULUS_TYPE_JOIN_SQL = f"""
+WITH {INGEST_CTES}
+SELECT m.recording, CAST(m.epoch_idx AS BIGINT) AS epoch_idx, m.word, m.stimulus_type
+FROM markers m JOIN report r ON r.recording = m.recording WHERE r.n_epochs IS NOT NULL
+"""
+
+UNEVEN_RECORDINGS_SQL = f"""
+WITH {INGEST_CTES}
+SELECT recording, CAST(n_lines AS BIGINT) AS n_lines, CAST((n_lines - 1) % 513 AS BIGINT) AS remainder
+FROM report WHERE n_lines >= 1 AND (n_lines - 1) % 513 <> 0
+"""
+
+CHANNEL_UNPIVOT_SQL = f"""
+WITH {INGEST_CTES}
+SELECT c.recording, CAST(c.epoch_idx AS BIGINT) AS epoch_idx, CAST(i - 1 AS BIGINT) AS channel_idx,
+       CAST(c.pos AS BIGINT) AS time_step, try_cast(c.chan[i] AS DOUBLE) AS value
+FROM (SELECT c.*, unnest(range(1, len(c.chan) + 1)) AS i FROM cells c
+      JOIN accepted a ON a.recording = c.recording WHERE c.pos >= 1) c
+"""
+
+SELECTION_VALUES_SQL = f"""
+WITH {INGEST_CTES}
+SELECT DISTINCT 'subject' AS kind, subject AS value FROM recs
+UNION
+SELECT DISTINCT 'word' AS kind, word AS value FROM dictionary
+"""
+
+DUAL_MODE_DETECTION_SQL = f"""
+WITH {INGEST_CTES}, {_CHANNEL_WINDOWS},
+flags AS (
+  SELECT *, coalesce(NOT isnan(mean_stat) AND NOT isnan(mean_baseline) AND mean_stat > mean_baseline, false) AS mf,
+            coalesce(NOT isnan(var_stat) AND NOT isnan(var_baseline) AND var_stat > var_baseline, false) AS vf
+  FROM per_window
+)
+SELECT recording, CAST(epoch_idx AS BIGINT) AS epoch_idx, CAST(window_start AS BIGINT) AS window_start,
+       mean_stat, mean_baseline, mf AS mean_flagged, var_stat AS variance_stat, var_baseline AS variance_baseline,
+       vf AS variance_flagged, mf = vf AS agree
+FROM flags
+"""
+
+BATCH_EPOCH_DETECTION_SQL = f"""
+WITH {INGEST_CTES}, {_CHANNEL_WINDOWS},
+labels AS (SELECT DISTINCT recording, subject, epoch_idx, word, stimulus_type FROM samples),
+both_modes AS (
+  SELECT 'mean' AS mode, recording, epoch_idx, window_start, mean_stat AS stat, mean_baseline AS baseline FROM per_window
+  UNION ALL
+  SELECT 'variance', recording, epoch_idx, window_start, var_stat, var_baseline FROM per_window
+)
+SELECT b.mode, b.recording, l.subject, CAST(b.epoch_idx AS BIGINT) AS epoch_idx, l.word, l.stimulus_type,
+       CAST(b.window_start AS BIGINT) AS window_start, b.stat, b.baseline,
+       coalesce(NOT isnan(b.stat) AND NOT isnan(b.baseline) AND b.stat > b.baseline, false) AS flagged
+FROM both_modes b JOIN labels l ON l.recording = b.recording AND l.epoch_idx = b.epoch_idx
+"""
+
+CROSS_CHANNEL_MEAN_SQL = f"""
+WITH {INGEST_CTES}, {_CHANNEL_WINDOWS}
+SELECT recording, CAST(epoch_idx AS BIGINT) AS epoch_idx, CAST(time_step AS BIGINT) AS window_start,
+       count(*) AS n_channels, avg(wsum / 10.0) AS stat
+FROM chan_win WHERE time_step <= greatest(n - 9, 1) GROUP BY recording, epoch_idx, time_step
+"""
+
+REPEATED_WORD_EPOCHS_SQL = f"""
+WITH {INGEST_CTES},
+epochs AS (SELECT DISTINCT recording, epoch_idx, word FROM samples),
+ranked AS (
+  SELECT *, min(epoch_idx) OVER (PARTITION BY recording, word) AS first_epoch_idx,
+         row_number() OVER (PARTITION BY recording, word ORDER BY epoch_idx) AS occurrence
+  FROM epochs
+)
+SELECT recording, CAST(epoch_idx AS BIGINT) AS epoch_idx, word, CAST(first_epoch_idx AS BIGINT) AS first_epoch_idx,
+       CAST(occurrence AS BIGINT) AS occurrence
+FROM ranked WHERE occurrence >= 2
+"""

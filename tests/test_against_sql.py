@@ -25,6 +25,20 @@ CASES = [
     ("epoch_baselines", ref.EPOCH_BASELINES_SQL, ["recording", "epoch_idx"], None),
     ("flagged_regions", ref.FLAGGED_REGIONS_SQL, ["recording", "epoch_idx", "first_window"], None),
     ("request_validation", ref.REQUEST_VALIDATION_SQL, ["request_id"], None),
+    ("recording_discovery", ref.RECORDING_DISCOVERY_SQL, ["recording"], None),
+    ("numbered_lines", ref.NUMBERED_LINES_SQL, ["recording", "line_no"], None),
+    ("channel_projection", ref.CHANNEL_PROJECTION_SQL, ["recording", "line_no", "field_idx"], None),
+    ("header_channels", ref.HEADER_CHANNELS_SQL, ["recording", "channel_idx"], None),
+    ("epoch_segmentation", ref.EPOCH_SEGMENTATION_SQL, ["recording", "line_no"], None),
+    ("epoch_markers", ref.EPOCH_MARKERS_SQL, ["recording", "epoch_idx"], None),
+    ("stimulus_type_join", ref.STIMULUS_TYPE_JOIN_SQL, ["recording", "epoch_idx"], None),
+    ("uneven_recordings", ref.UNEVEN_RECORDINGS_SQL, ["recording"], None),
+    ("channel_unpivot", ref.CHANNEL_UNPIVOT_SQL, ["recording", "epoch_idx", "channel_idx", "time_step"], None),
+    ("selection_values", ref.SELECTION_VALUES_SQL, ["kind", "value"], None),
+    ("dual_mode_detection", ref.DUAL_MODE_DETECTION_SQL, ["recording", "epoch_idx", "window_start"], None),
+    ("batch_epoch_detection", ref.BATCH_EPOCH_DETECTION_SQL, ["mode", "recording", "epoch_idx", "window_start"], near_tie),
+    ("cross_channel_mean", ref.CROSS_CHANNEL_MEAN_SQL, ["recording", "epoch_idx", "window_start"], None),
+    ("repeated_word_epochs", ref.REPEATED_WORD_EPOCHS_SQL, ["recording", "epoch_idx"], None),
     ("detect_selection", ref.DETECT_SELECTION_SQL, ["request_id", "window_start"], near_tie),
 ]
 
@@ -43,8 +57,8 @@ FEED_CASES = [
 @pytest.mark.parametrize("folder", ["sf001", "sf01", "odd"])
 def test_job_matches_sql(spark, request, folder, name, sql, key, tie):
     path = request.getfixturevalue(folder)
-    df = getattr(jobs, name)(spark, path)
-    assert_same(df, path, sql, key, tie)
+    df = getattr(jobs, name, None) or getattr(store, name)
+    assert_same(df(spark, path), path, sql, key, tie)
 
 
 @pytest.mark.parametrize("name,sql,key", FEED_CASES, ids=[c[0] for c in FEED_CASES])
