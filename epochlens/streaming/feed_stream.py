@@ -268,13 +268,14 @@ def _open_state_rows(query) -> int:
 
 
 def replay(scorer: FeedScorer, feed_stream: DataFrame, feed_rows: DataFrame, max_ticks: int = 3) -> None:
-    """Run a finished feed to the end: consume it, then close every open epoch.
+    """Run a finished feed to the end, closing every epoch.
 
-    The clock ticks past the last epoch; the run that reads the tick moves
-    the watermark and Spark's following no-data batch evicts and scores what
-    is left. If state other than the heartbeats' own remains, it ticks again.
+    The feed is complete, so the clock tick past its last epoch is written
+    before the run: the run reads the feed and the tick together, the
+    watermark moves past every epoch, and Spark's following no-data batch
+    evicts and scores them all. Should state other than the heartbeats' own
+    remain, the clock ticks again.
     """
-    scorer.start(feed_stream).awaitTermination()
     for tick in range(1, max_ticks + 1):
         scorer.close_all(feed_rows)
         query = scorer.start(feed_stream)
