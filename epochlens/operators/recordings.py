@@ -9,12 +9,14 @@ A recording file is laid out as:
 Lines are numbered from 0 in the input. Identical copies of a line count once.
 A recording is accepted only as a whole: any defect rejects every epoch of it.
 
-Plan shape. The deduplicated lines are hash-partitioned once on
-(recording, epoch_idx). An epoch is at most N + 1 lines, so no task holds more
-than a few epochs' worth of a hot recording, and everything per epoch (the
-marker word, the sample rows, the detectors downstream) runs without another
-exchange of the line data. Per-recording facts are pre-aggregated map-side and
-shuffled as one small row per recording.
+Plan shape. The lines are hash-partitioned once on (recording, epoch_idx) and
+copies are dropped right after that exchange. An epoch is at most N + 1
+distinct lines, so a recording that holds a large share of the data spreads
+over many tasks, and everything per epoch (the marker word, the sample rows,
+the detectors downstream) runs without another exchange of the line data.
+Per-recording facts are pre-aggregated map-side and shuffled as one small row
+per recording; they come back to the lines as one row per epoch, joined on
+the lines' own partitioning.
 """
 
 from __future__ import annotations
@@ -37,9 +39,6 @@ from epochlens.functions import (
 from epochlens.sources.dictionary import dictionary_scan
 from epochlens.sources.listing import recording_discovery
 
-PROBLEM_ORDER = ("bad_value", "duplicate_channel", "field_count", "unknown_word")
-
-
 class RecordingSet:
     """Lazily built views of one folder of recordings and one word list.
 
