@@ -546,3 +546,61 @@ SELECT recording, CAST(epoch_idx AS BIGINT) AS epoch_idx, word, CAST(first_epoch
        CAST(occurrence AS BIGINT) AS occurrence
 FROM ranked WHERE occurrence >= 2
 """
+
+_FEED_WINDOWS = """
+complete AS (SELECT * FROM judged WHERE stimulus_type IS NOT NULL AND n_counted = n_expected),
+s AS (
+  SELECT b.session, b.epoch_idx, b.channel, b.time_step, b.value
+  FROM best b JOIN complete c ON c.session = b.session AND c.epoch_idx = b.epoch_idx
+),
+w AS (
+  SELECT session, epoch_idx, channel, time_step,
+         sum(value) OVER (PARTITION BY session, epoch_idx, channel ORDER BY time_step
+                          ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS wsum,
+         var_pop(value) OVER (PARTITION BY session, epoch_idx, channel ORDER BY time_step
+                              ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS wvar
+  FROM s
+),
+blk AS (SELECT session, epoch_idx, channel, sum(value) / 512.0 AS bmean, var_pop(value) AS bvar FROM s GROUP BY ALL),
+pw AS (
+  SELECT w.session, w.epoch_idx, w.time_step AS window_start,
+         avg(w.wsum / 10.0) AS mean_stat, avg(b.bmean) AS mean_baseline,
+         var_pop(w.wvar) AS var_stat, var_pop(b.bvar) AS var_baseline
+  FROM w JOIN blk b USING (session, epoch_idx, channel)
+  WHERE w.time_step <= 503 GROUP BY ALL
+),
+mean_flags AS (
+  SELECT session, epoch_idx, window_start,
+         coalesce(NOT isnan(mean_stat) AND NOT isnan(mean_baseline) AND mean_stat > mean_baseline, false) AS flagged
+  FROM pw
+)
+"""
+
+STREAM_VARIANCE_DETECTION_SQL = f"""
+WITH {_FEED_EPOCHS}, {_FEED_WINDOWS}
+SELECT pw.session, c.subject, CAST(pw.epoch_idx AS BIGINT) AS epoch_idx, c.word, c.stimulus_type,
+       CAST(pw.window_start AS BIGINT) AS window_start, pw.var_stat AS stat, pw.var_baseline AS baseline,
+       coalesce(NOT isnan(pw.var_stat) AND NOT isnan(pw.var_baseline) AND pw.var_stat > pw.var_baseline, false) AS flagged
+FROM pw JOIN complete c ON c.session = pw.session AND c.epoch_idx = pw.epoch_idx
+"""
+
+STREAM_FLAGGED_REGIONS_SQL = f"""
+WITH {_FEED_EPOCHS}, {_FEED_WINDOWS},
+runs AS (
+  SELECT session, epoch_idx, window_start,
+         window_start - row_number() OVER (PARTITION BY session, epoch_idx ORDER BY window_start) AS run
+  FROM mean_flags WHERE flagged
+)
+SELECT session, CAST(epoch_idx AS BIGINT) AS epoch_idx, CAST(min(window_start) AS BIGINT) AS first_window,
+       CAST(max(window_start) AS BIGINT) AS last_window, CAST(count(*) AS BIGINT) AS n_windows,
+       CAST(least(max(window_start) + 9, 512) AS BIGINT) AS end_step
+FROM runs GROUP BY session, epoch_idx, run
+"""
+
+STREAM_SUBJECT_WORD_COUNTS_SQL = f"""
+WITH {_FEED_EPOCHS}, {_FEED_WINDOWS}
+SELECT c.subject, c.word, count(DISTINCT (m.session, m.epoch_idx)) AS n_epochs, count(*) AS n_windows,
+       count(*) FILTER (WHERE m.flagged) AS n_flagged
+FROM mean_flags m JOIN complete c ON c.session = m.session AND c.epoch_idx = m.epoch_idx
+GROUP BY c.subject, c.word
+"""

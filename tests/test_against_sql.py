@@ -50,6 +50,9 @@ FEED_CASES = [
     ("stream_late_samples", ref.STREAM_LATE_SAMPLES_SQL, ["session", "epoch_idx", "channel", "time_step", "arrival_ts"]),
     ("stream_incomplete_epochs", ref.STREAM_INCOMPLETE_EPOCHS_SQL, ["session", "epoch_idx"]),
     ("stream_epoch_detection", ref.STREAM_EPOCH_DETECTION_SQL, ["session", "epoch_idx", "window_start"]),
+    ("stream_variance_detection", ref.STREAM_VARIANCE_DETECTION_SQL, ["session", "epoch_idx", "window_start"]),
+    ("stream_flagged_regions", ref.STREAM_FLAGGED_REGIONS_SQL, ["session", "epoch_idx", "first_window"]),
+    ("stream_subject_word_counts", ref.STREAM_SUBJECT_WORD_COUNTS_SQL, ["subject", "word"]),
 ]
 
 
