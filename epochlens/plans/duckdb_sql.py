@@ -604,3 +604,108 @@ SELECT c.subject, c.word, count(DISTINCT (m.session, m.epoch_idx)) AS n_epochs,
 FROM mean_flags m JOIN complete c ON c.session = m.session AND c.epoch_idx = m.epoch_idx
 GROUP BY c.subject, c.word
 """
+
+_BLOCKS = """
+sized AS (
+  SELECT *, count(*) OVER (PARTITION BY recording, epoch_idx, channel) AS n FROM samples
+),
+blocks AS (
+  SELECT recording, epoch_idx, channel, (time_step - 1) // ((n // 4) * {q}) AS block_idx,
+         count(*) AS n_values, sum(value) / any_value((n // 4) * {q}) AS block_mean, var_pop(value) AS block_variance
+  FROM sized WHERE (n // 4) * {q} >= 1
+  GROUP BY recording, epoch_idx, channel, (time_step - 1) // ((n // 4) * {q})
+)
+"""
+
+BLOCK_VARIANCE_SQL = f"""
+WITH {INGEST_CTES}, {_BLOCKS.format(q=4)}
+SELECT recording, CAST(epoch_idx AS BIGINT) AS epoch_idx, channel, CAST(block_idx AS BIGINT) AS block_idx,
+       n_values, block_variance FROM blocks
+"""
+
+BLOCK_PROFILE_SQL = f"""
+WITH {INGEST_CTES}, {_BLOCKS.format(q=1)}
+SELECT recording, CAST(epoch_idx AS BIGINT) AS epoch_idx, channel, CAST(block_idx AS BIGINT) AS block_idx,
+       n_values, block_mean, block_variance FROM blocks
+"""
+
+MEAN_BASELINE_SQL = f"""
+WITH {INGEST_CTES}, {_BLOCKS.format(q=4)}
+SELECT recording, CAST(epoch_idx AS BIGINT) AS epoch_idx, avg(block_mean) AS baseline
+FROM blocks WHERE block_idx = 0 GROUP BY recording, epoch_idx
+"""
+
+VARIANCE_BASELINE_SQL = f"""
+WITH {INGEST_CTES}, {_BLOCKS.format(q=4)}
+SELECT recording, CAST(epoch_idx AS BIGINT) AS epoch_idx, var_pop(block_variance) AS baseline
+FROM blocks WHERE block_idx = 0 GROUP BY recording, epoch_idx
+"""
+
+MOVING_PROFILE_SQL = f"""
+WITH {INGEST_CTES}, {_CHANNEL_WINDOWS}
+SELECT recording, CAST(epoch_idx AS BIGINT) AS epoch_idx, channel, CAST(time_step AS BIGINT) AS window_start,
+       CAST(least(10, n - time_step + 1) AS BIGINT) AS n_values, wsum / 10.0 AS moving_mean, wvar AS moving_variance
+FROM chan_win WHERE time_step <= greatest(n - 9, 1)
+"""
+
+MOVING_MEAN_SQL = f"""
+WITH {INGEST_CTES}, {_CHANNEL_WINDOWS}
+SELECT recording, CAST(epoch_idx AS BIGINT) AS epoch_idx, channel, CAST(time_step AS BIGINT) AS window_start,
+       CAST(least(10, n - time_step + 1) AS BIGINT) AS n_values, wsum / 10.0 AS moving_mean
+FROM chan_win WHERE time_step <= greatest(n - 9, 1)
+"""
+
+CROSS_CHANNEL_VARIANCE_SQL = f"""
+WITH {INGEST_CTES}, {_CHANNEL_WINDOWS}
+SELECT recording, CAST(epoch_idx AS BIGINT) AS epoch_idx, CAST(time_step AS BIGINT) AS window_start,
+       count(*) AS n_channels, var_pop(wvar) AS stat
+FROM chan_win WHERE time_step <= greatest(n - 9, 1) GROUP BY recording, epoch_idx, time_step
+"""
+
+TOLERANT_MEAN_DETECTOR_SQL = f"""
+WITH {INGEST_CTES}, {_CHANNEL_WINDOWS}
+SELECT recording, CAST(epoch_idx AS BIGINT) AS epoch_idx, CAST(window_start AS BIGINT) AS window_start,
+       mean_stat - mean_baseline AS margin,
+       coalesce(NOT isnan(mean_stat - mean_baseline) AND mean_stat - mean_baseline > 0.5, false) AS flagged
+FROM per_window
+"""
+
+NAN_AFFECTED_WINDOWS_SQL = f"""
+WITH {INGEST_CTES}, {_CHANNEL_WINDOWS}
+SELECT recording, CAST(epoch_idx AS BIGINT) AS epoch_idx, CAST(window_start AS BIGINT) AS window_start,
+       isnan(mean_stat) AS stat_is_nan, isnan(mean_baseline) AS baseline_is_nan
+FROM per_window WHERE isnan(mean_stat) OR isnan(mean_baseline)
+"""
+
+CHANNEL_FILTER_SQL = f"""
+WITH {INGEST_CTES}
+SELECT recording, subject, CAST(epoch_idx AS BIGINT) AS epoch_idx, word, stimulus_type, channel,
+       CAST(time_step AS BIGINT) AS time_step, value
+FROM samples WHERE channel IN ('O1', 'O2')
+"""
+
+CHANNEL_NAME_JOIN_SQL = f"""
+WITH {INGEST_CTES}
+SELECT recording, CAST(epoch_idx AS BIGINT) AS epoch_idx, channel, CAST(time_step AS BIGINT) AS time_step, value
+FROM samples
+"""
+
+STIMULUS_TYPE_BALANCE_SQL = f"""
+WITH {INGEST_CTES},
+epochs AS (SELECT DISTINCT recording, subject, epoch_idx, word, stimulus_type FROM samples)
+SELECT subject, stimulus_type, count(DISTINCT recording) AS n_recordings, count(*) AS n_epochs,
+       count(DISTINCT word) AS n_words
+FROM epochs GROUP BY subject, stimulus_type
+"""
+
+EPOCH_SERIES_SQL = f"""
+WITH {INGEST_CTES},
+catalog AS (SELECT subject, max(recording) AS recording FROM recs GROUP BY subject),
+pick AS (
+  SELECT s.recording, min(s.epoch_idx) AS epoch_idx
+  FROM samples s JOIN catalog c ON c.recording = s.recording
+  WHERE c.subject = 'sub000001' AND s.word = 'river' GROUP BY s.recording
+)
+SELECT s.channel, CAST(s.time_step AS BIGINT) AS time_step, s.value
+FROM samples s JOIN pick p ON p.recording = s.recording AND p.epoch_idx = s.epoch_idx
+"""

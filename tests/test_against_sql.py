@@ -39,6 +39,20 @@ CASES = [
     ("batch_epoch_detection", ref.BATCH_EPOCH_DETECTION_SQL, ["mode", "recording", "epoch_idx", "window_start"], near_tie),
     ("cross_channel_mean", ref.CROSS_CHANNEL_MEAN_SQL, ["recording", "epoch_idx", "window_start"], None),
     ("repeated_word_epochs", ref.REPEATED_WORD_EPOCHS_SQL, ["recording", "epoch_idx"], None),
+    ("block_variance", ref.BLOCK_VARIANCE_SQL, ["recording", "epoch_idx", "channel", "block_idx"], None),
+    ("block_profile", ref.BLOCK_PROFILE_SQL, ["recording", "epoch_idx", "channel", "block_idx"], None),
+    ("mean_baseline", ref.MEAN_BASELINE_SQL, ["recording", "epoch_idx"], None),
+    ("variance_baseline", ref.VARIANCE_BASELINE_SQL, ["recording", "epoch_idx"], None),
+    ("moving_profile", ref.MOVING_PROFILE_SQL, ["recording", "epoch_idx", "channel", "window_start"], None),
+    ("moving_mean", ref.MOVING_MEAN_SQL, ["recording", "epoch_idx", "channel", "window_start"], None),
+    ("cross_channel_variance", ref.CROSS_CHANNEL_VARIANCE_SQL, ["recording", "epoch_idx", "window_start"], None),
+    ("tolerant_mean_detector", ref.TOLERANT_MEAN_DETECTOR_SQL, ["recording", "epoch_idx", "window_start"], None),
+    ("nan_affected_windows", ref.NAN_AFFECTED_WINDOWS_SQL, ["recording", "epoch_idx", "window_start"], None),
+    ("channel_filter", ref.CHANNEL_FILTER_SQL, ["recording", "epoch_idx", "channel", "time_step"], None),
+    ("channel_name_join", ref.CHANNEL_NAME_JOIN_SQL, ["recording", "epoch_idx", "channel", "time_step"], None),
+    ("stimulus_type_balance", ref.STIMULUS_TYPE_BALANCE_SQL, ["subject", "stimulus_type"], None),
+    ("epoch_series", ref.EPOCH_SERIES_SQL, ["channel", "time_step"], None),
+    ("ingest_recordings", ref.SAMPLES_SQL, ["recording", "epoch_idx", "channel", "time_step"], None),
     ("detect_selection", ref.DETECT_SELECTION_SQL, ["request_id", "window_start"], near_tie),
 ]
 
