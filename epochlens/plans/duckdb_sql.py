@@ -709,3 +709,77 @@ pick AS (
 SELECT s.channel, CAST(s.time_step AS BIGINT) AS time_step, s.value
 FROM samples s JOIN pick p ON p.recording = s.recording AND p.epoch_idx = s.epoch_idx
 """
+
+CHANNEL_SUBSET_DETECTION_SQL = f"""
+WITH {INGEST_CTES},
+sub AS (SELECT * FROM samples WHERE channel IN ('F3', 'F4', 'O1', 'O2')),
+cw AS (
+  SELECT recording, epoch_idx, channel, time_step,
+         count(*) OVER (PARTITION BY recording, epoch_idx, channel) AS n,
+         sum(value) OVER (PARTITION BY recording, epoch_idx, channel ORDER BY time_step
+                          ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS wsum
+  FROM sub
+),
+cb AS (
+  SELECT recording, epoch_idx, channel, sum(value) FILTER (WHERE time_step <= (n // 4) * 4) / any_value((n // 4) * 4) AS bmean
+  FROM (SELECT *, count(*) OVER (PARTITION BY recording, epoch_idx, channel) AS n FROM sub) GROUP BY ALL
+),
+pw AS (
+  SELECT w.recording, w.epoch_idx, w.time_step AS window_start, count(*) AS n_channels,
+         avg(w.wsum / 10.0) AS stat, avg(b.bmean) AS baseline
+  FROM cw w JOIN cb b USING (recording, epoch_idx, channel)
+  WHERE w.n >= 4 AND w.time_step <= greatest(w.n - 9, 1) GROUP BY ALL
+)
+SELECT recording, CAST(epoch_idx AS BIGINT) AS epoch_idx, CAST(window_start AS BIGINT) AS window_start,
+       n_channels, stat, baseline,
+       coalesce(NOT isnan(stat) AND NOT isnan(baseline) AND stat > baseline, false) AS flagged
+FROM pw
+"""
+
+ALL_SELECTIONS_DETECTION_SQL = f"""
+WITH {INGEST_CTES}, {_CHANNEL_WINDOWS},
+catalog AS (SELECT subject, max(recording) AS recording FROM recs GROUP BY subject),
+picks AS (
+  SELECT c.subject, s.word, s.recording, min(s.epoch_idx) AS epoch_idx
+  FROM catalog c JOIN (SELECT DISTINCT recording, epoch_idx, word FROM samples) s ON s.recording = c.recording
+  GROUP BY c.subject, s.word, s.recording
+)
+SELECT p.subject, p.word, p.recording, CAST(p.epoch_idx AS BIGINT) AS epoch_idx,
+       CAST(w.window_start AS BIGINT) AS window_start, w.mean_stat AS stat, w.mean_baseline AS baseline,
+       coalesce(NOT isnan(w.mean_stat) AND NOT isnan(w.mean_baseline) AND w.mean_stat > w.mean_baseline, false) AS flagged
+FROM picks p JOIN per_window w ON w.recording = p.recording AND w.epoch_idx = p.epoch_idx
+"""
+
+WORD_FLAG_RATES_SQL = f"""
+WITH {INGEST_CTES}, {_CHANNEL_WINDOWS},
+labels AS (SELECT DISTINCT recording, epoch_idx, word, stimulus_type FROM samples),
+both_modes AS (
+  SELECT 'mean' AS mode, recording, epoch_idx,
+         coalesce(NOT isnan(mean_stat) AND NOT isnan(mean_baseline) AND mean_stat > mean_baseline, false) AS flagged
+  FROM per_window
+  UNION ALL
+  SELECT 'variance', recording, epoch_idx,
+         coalesce(NOT isnan(var_stat) AND NOT isnan(var_baseline) AND var_stat > var_baseline, false)
+  FROM per_window
+)
+SELECT b.mode, l.word, any_value(l.stimulus_type) AS stimulus_type,
+       count(DISTINCT (b.recording, b.epoch_idx)) AS n_epochs, count(*) AS n_windows,
+       count(*) FILTER (WHERE b.flagged) AS n_flagged,
+       (count(*) FILTER (WHERE b.flagged)) / count(*) AS flag_rate
+FROM both_modes b JOIN labels l ON l.recording = b.recording AND l.epoch_idx = b.epoch_idx
+GROUP BY b.mode, l.word
+"""
+
+SLIDING_WINDOWS_SQL = f"""
+WITH {INGEST_CTES},
+sized AS (SELECT *, count(*) OVER (PARTITION BY recording, epoch_idx, channel) AS n FROM samples),
+starts AS (
+  SELECT recording, epoch_idx, channel, time_step AS window_start, n FROM sized
+  WHERE time_step <= greatest(1, least(n, n - 10 + 1))
+)
+SELECT s.recording, CAST(s.epoch_idx AS BIGINT) AS epoch_idx, s.channel, CAST(s.window_start AS BIGINT) AS window_start,
+       CAST(v.time_step - s.window_start AS BIGINT) AS offset, v.value
+FROM starts s JOIN samples v
+  ON v.recording = s.recording AND v.epoch_idx = s.epoch_idx AND v.channel = s.channel
+ AND v.time_step BETWEEN s.window_start AND s.window_start + 9
+"""

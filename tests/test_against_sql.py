@@ -39,6 +39,10 @@ CASES = [
     ("batch_epoch_detection", ref.BATCH_EPOCH_DETECTION_SQL, ["mode", "recording", "epoch_idx", "window_start"], near_tie),
     ("cross_channel_mean", ref.CROSS_CHANNEL_MEAN_SQL, ["recording", "epoch_idx", "window_start"], None),
     ("repeated_word_epochs", ref.REPEATED_WORD_EPOCHS_SQL, ["recording", "epoch_idx"], None),
+    ("channel_subset_detection", ref.CHANNEL_SUBSET_DETECTION_SQL, ["recording", "epoch_idx", "window_start"], near_tie),
+    ("all_selections_detection", ref.ALL_SELECTIONS_DETECTION_SQL, ["subject", "word", "window_start"], near_tie),
+    ("word_flag_rates", ref.WORD_FLAG_RATES_SQL, ["mode", "word"], None),
+    ("sliding_windows", ref.SLIDING_WINDOWS_SQL, ["recording", "epoch_idx", "channel", "window_start", "offset"], None),
     ("block_variance", ref.BLOCK_VARIANCE_SQL, ["recording", "epoch_idx", "channel", "block_idx"], None),
     ("block_profile", ref.BLOCK_PROFILE_SQL, ["recording", "epoch_idx", "channel", "block_idx"], None),
     ("mean_baseline", ref.MEAN_BASELINE_SQL, ["recording", "epoch_idx"], None),
