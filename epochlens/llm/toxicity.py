@@ -25,6 +25,7 @@ SHARE, LEAST = 0.02, 5
 #: How many times more frequent a term is in toxic texts.
 RATIO = 20.0
 STEMS = (4, 5, 6)
+DOUBT = 3
 #: Words from this length may have one edit.
 FUZZY = 5
 #: Words on either side of a hit that count as its context.
@@ -117,7 +118,7 @@ class ToxicityModel:
         odds = self.none
         for term, near in self.lexicon.hits(text):
             known = [self.context[w] for w in near if w in self.context]
-            odds = max(odds, self.weights.get(term, self.none) + (sum(known) / math.sqrt(len(known)) if known else 0.0))
+            odds = max(odds, self.weights.get(term, self.none) + (sum(known) / len(known) if known else 0.0))
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
 
 
@@ -148,6 +149,8 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", p
                 seen: Counter = Counter()
                 for text, toxic in zip(batch["text"], batch["toxic"]):
                     own = list(lexicon.hits(text))
+                    # Beside exact terms, an edited one would look guilty by association.
+                    own = [x for x in own if x[0].endswith("~0")] or own
                     seen.update({("term", t, toxic) for t, _ in own} | {("near", w, toxic) for _, near in own for w in near} | {("any", str(bool(own)), toxic)})
                 yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["kind", "name", "toxic", "n"])
 
@@ -165,7 +168,8 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", p
     ratio = lambda bad, good: math.log((bad + 0.5) / (texts[1] + 1)) - math.log((good + 0.5) / (texts[0] + 1))
     found = {(r["kind"], r["name"]): (r["bad"], r["all"] - r["bad"]) for r in counted}
     hit = found.get(("any", "True"), (0, 0))
-    weights = {name: prior + ratio(*n) for (kind, name), n in found.items() if kind == "term"}
+    # A few chance matches with an edit are weak evidence; DOUBT texts without abuse are added to each count.
+    weights = {name: prior + ratio(bad, good + DOUBT * name.endswith("~1")) for (kind, name), (bad, good) in found.items() if kind == "term"}
     usual = math.log((hit[0] + 1) / (hit[1] + 1))
     context = {name: max(-2.0, min(2.0, math.log((n[0] + 1) / (n[1] + 1)) - usual)) for (kind, name), n in found.items() if kind == "near"}
     return ToxicityModel(lexicon, weights, context, min(0.0, prior + ratio(*found.get(("any", "False"), (0, texts[0])))))
