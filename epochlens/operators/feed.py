@@ -27,8 +27,9 @@ STORE_COLUMNS = ["session", "subject", "epoch_idx", "word", "channel", "time_ste
 
 
 def micros(ts: Column) -> Column:
-    """Microseconds since the epoch of a timestamp with or without zone."""
-    return F.unix_micros(ts.cast("timestamp"))
+    """Microseconds from 1970 to a timestamp as the clock shows it, whatever the session's time zone."""
+    seconds = F.unix_date(F.to_date(ts)) * F.lit(86400) + F.hour(ts) * 3600 + F.minute(ts) * 60
+    return seconds.cast("bigint") * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
 
 
 def preference(value: str = "value", arrival: str = "arrival_ts") -> Column:

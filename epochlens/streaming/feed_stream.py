@@ -1,24 +1,20 @@
 """Scoring the live feed as epochs close.
 
-Plan. The feed is read as a file stream and watermarked on ``epoch_ts`` with
-a delay of the lateness bound L (plus an optional allowance for disorder).
-Each sample key of an epoch is reduced in Spark's state store to "was it
-seen" and its preferred counted copy; that state is bounded by one entry per
-sample. Once the watermark passes an epoch's start, every key of the epoch is
-emitted in the same micro-batch (append mode), because eviction depends only
-on ``epoch_ts``. A counted sample arrives by ``epoch_ts + L`` and the feed
-arrives in time order, so no counted sample can still be on its way.
-
-Each micro-batch therefore holds whole closed epochs. ``foreachBatch`` checks
-their completeness and runs the batch detectors on the complete ones, then
-writes detections, regions, incomplete epochs and count deltas into
-``batch=<id>`` partitions (see ``sinks``), so a replayed batch overwrites its
-own output. Progress and state live in the query's checkpoint, so a stopped
-query resumes where it left off.
-
-The watermark only moves when rows arrive. A replay of a finished feed ends
-by writing one clock tick (a heartbeat row with no sample) past the last
-epoch into the job's own clock folder, which closes every remaining epoch.
+Each micro-batch appends its rows to ``rows``, by the day of their epoch. An
+epoch closes once the feed's clock, the latest epoch start seen, is past its
+own start and the lateness bound. The closed epochs among those that were open
+or have new rows are then read back, tested for completeness and scored.
+
+Rows that come after their epoch was decided aren't lost: the epoch is decided
+again from all its rows, and readers take its newest decision. So the results
+don't depend on the order of files, on batch boundaries or on restarts.
+
+All outputs of batch ``b`` go to ``batch=b`` partitions (see ``sinks``), and a
+batch reads only what earlier ones wrote, so that a repeated batch overwrites
+its own output with the same rows.
+
+The clock only moves when rows arrive. A replay of a finished feed adds one
+clock tick (a row without a sample) past the last epoch, which closes the rest.
 """
 
 from __future__ import annotations
@@ -91,14 +87,24 @@ INCOMPLETE_SCHEMA = T.StructType(
 COUNT_SCHEMA = T.StructType(
     [
         T.StructField("mode", T.StringType()),
+        T.StructField("session", T.StringType()),
+        T.StructField("epoch_idx", T.LongType()),
         T.StructField("subject", T.StringType()),
         T.StructField("word", T.StringType()),
-        T.StructField("n_epochs", T.LongType()),
         T.StructField("n_windows", T.LongType()),
         T.StructField("n_flagged", T.LongType()),
     ]
 )
 
+#: Epochs that wait for the clock, and epochs that a batch decided.
+EPOCH_SCHEMA = T.StructType(
+    [
+        T.StructField("session", T.StringType()),
+        T.StructField("epoch_idx", T.LongType()),
+        T.StructField("epoch_ts", T.TimestampNTZType()),
+    ]
+)
+
 
 def feed_file_stream(spark: SparkSession, folder: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """The feed rows landing in a folder of Parquet files, as a stream."""
@@ -139,79 +145,67 @@ class FeedScorer:
         return f"{self.out_dir}/{name}"
 
     # ----------------------------------------------------------------- plan
-    def closed_sample_facts(self, feed_stream: DataFrame) -> DataFrame:
-        """Streaming per-sample facts, emitted once their epoch has closed."""
-        beats = self.spark.readStream.schema(FEED_SCHEMA).parquet(self.clock_dir)
-        rows = feed_stream.withColumn("beat", F.lit(False)).unionByName(beats.withColumn("beat", F.lit(True)))
-        delay = int(self.lateness_minutes) + int(self.disorder_minutes)
-        rows = (
-            rows.withColumn("epoch_ts", F.col("epoch_ts").cast("timestamp"))
-            .withColumn("arrival_ts", F.col("arrival_ts").cast("timestamp"))
-            .withWatermark("epoch_ts", f"{delay} minutes")
-        )
-        # Heartbeats are not filtered here: the optimizer would push such a
-        # filter below the watermark, which must see them. They form their
-        # own tiny group (null session) and are dropped after closing.
-        return feed.sample_facts(rows, self.lateness_minutes)
-
-    def process_closed(self, batch: DataFrame, batch_id: int) -> None:
-        """Completeness, detectors, regions and counts for one batch of closed epochs.
-
-        The batch's closed sample facts are written once to ``facts`` and read
-        back, which cuts the lineage to the state store and lets every output
-        below reuse them.
-        """
-        from epochlens.session import exists
-
-        write_batch(batch.where(F.col("session").isNotNull()), self.path("facts"), batch_id)
-        staged = f"{self.path('facts')}/batch={int(batch_id)}"
-        if not exists(batch.sparkSession, staged):
-            return
-        spark = batch.sparkSession
-        facts = spark.read.parquet(staged)
+    def _before(self, name: str, schema: T.StructType, batch_id: int) -> DataFrame:
+        """What batches before ``batch_id`` wrote, with the column ``batch``."""
+        rows = read_batches(self.spark, self.path(name), schema, keep_batch=True)
+        return rows.where(F.col("batch") < int(batch_id))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the batch's rows and decide the epochs that are closed now."""
+        clock = T.StructType([T.StructField("epoch_ts", T.TimestampNTZType())])
+        day = F.to_date("epoch_ts").cast("string")
+        write_batch(batch.where(F.col("session").isNotNull()).withColumn("day", day), self.path("rows"), batch_id, ("day",))
+        write_batch(batch.agg(F.max("epoch_ts").alias("epoch_ts")), self.path("seen"), batch_id)
+        own = read_batches(self.spark, self.path("rows"), FEED_SCHEMA, keep_batch=True).where(F.col("batch") == int(batch_id))
+        waiting = self._before("open", EPOCH_SCHEMA, batch_id).where(F.col("batch") == int(batch_id) - 1)
+        epochs = own.select(*EPOCH_SCHEMA.fieldNames()).unionByName(waiting.drop("batch")).distinct()
+        delay = F.expr(f"INTERVAL {int(self.lateness_minutes) + int(self.disorder_minutes)} MINUTES")
+        now = self._before("seen", clock, int(batch_id) + 1).agg(F.max("epoch_ts")).first()[0]
+        closed = F.col("epoch_ts") + delay < F.lit(now).cast("timestamp_ntz")
+        write_batch(epochs.where(~closed), self.path("open"), batch_id)
+        write_batch(epochs.where(closed), self.path("decided"), batch_id)
+        decided = read_batches(self.spark, self.path("decided"), EPOCH_SCHEMA, keep_batch=True).where(F.col("batch") == int(batch_id))
+        # The days prune the stored rows to the few that hold these epochs.
+        days = [r["day"] for r in decided.select(day.alias("day")).distinct().collect()]
+        if days:
+            self._score(decided.select(*feed.EPOCH).distinct(), days, batch_id)
+
+    def _score(self, epochs: DataFrame, days: list[str], batch_id: int) -> None:
+        """Completeness, detectors, regions and counts of the given epochs."""
+        stored = T.StructType([*FEED_SCHEMA.fields, T.StructField("day", T.StringType())])
+        rows = self._before("rows", stored, int(batch_id) + 1).where(F.col("day").isin(days)).join(epochs, feed.EPOCH, "left_semi")
+        write_batch(feed.sample_facts(rows, self.lateness_minutes), self.path("facts"), batch_id)
+        facts = self.spark.read.parquet(f"{self.path('facts')}/batch={int(batch_id)}")
         key = list(config.FEED_EPOCH_KEY)
-        comp = feed.epoch_completeness(facts, self.dictionary, self.samples_per_epoch).persist()
-        try:
-            samples = feed.complete_samples(facts, comp, self.samples_per_epoch)
-            labels = comp.where("complete").select("session", "subject", "epoch_idx", "word", "stimulus_type")
-            detections = None
-            for mode in self.modes:
-                det = detect.detector(mode, samples, self.params, key=key).join(labels, key).select(
-                    F.lit(mode).alias("mode"), *DETECTION_SCHEMA.fieldNames()[1:]
-                )
-                detections = det if detections is None else detections.unionByName(det)
-            write_batch(detections, self.path("detections"), batch_id)
-            write_batch(
-                comp.where(~F.col("complete")).select(*INCOMPLETE_SCHEMA.fieldNames()),
-                self.path("incomplete"),
-                batch_id,
+        comp = feed.epoch_completeness(facts, self.dictionary, self.samples_per_epoch)
+        samples = feed.complete_samples(facts, comp, self.samples_per_epoch)
+        labels = comp.where("complete").select("session", "subject", "epoch_idx", "word", "stimulus_type")
+        detections = None
+        for mode in self.modes:
+            det = detect.detector(mode, samples, self.params, key=key).join(labels, key).select(
+                F.lit(mode).alias("mode"), *DETECTION_SCHEMA.fieldNames()[1:]
             )
-        finally:
-            comp.unpersist()
+            detections = det if detections is None else detections.unionByName(det)
+        write_batch(detections, self.path("detections"), batch_id)
+        write_batch(comp.where(~F.col("complete")).select(*INCOMPLETE_SCHEMA.fieldNames()), self.path("incomplete"), batch_id)
         # Regions and counts read the detections just written instead of
         # recomputing them; every complete epoch has n = samples_per_epoch.
-        written = f"{self.path('detections')}/batch={int(batch_id)}"
-        if not exists(spark, written):
-            return
-        scored = spark.read.schema(DETECTION_SCHEMA).parquet(written).withColumn(
-            "n", F.lit(int(self.samples_per_epoch)).cast("bigint")
-        )
+        scored = self._before("detections", DETECTION_SCHEMA, int(batch_id) + 1).where(F.col("batch") == int(batch_id)).drop("batch")
+        scored = scored.withColumn("n", F.lit(int(self.samples_per_epoch)).cast("bigint"))
         regions = detect.flagged_regions(scored, self.params.window, ["mode", *key])
         write_batch(regions.select(*REGION_SCHEMA.fieldNames()), self.path("regions"), batch_id)
-        counts = scored.groupBy("mode", "subject", "word").agg(
-            F.count_distinct("session", "epoch_idx").alias("n_epochs"),
-            F.count("*").alias("n_windows"),
-            F.count_if("flagged").alias("n_flagged"),
+        counts = scored.groupBy("mode", "session", "epoch_idx", "subject", "word").agg(
+            F.count("*").alias("n_windows"), F.count_if("flagged").alias("n_flagged")
         )
-        write_batch(counts, self.path("counts"), batch_id)
+        write_batch(counts.select(*COUNT_SCHEMA.fieldNames()), self.path("counts"), batch_id)
 
     def start(self, feed_stream: DataFrame, available_now: bool = True):
         self._ensure_clock()
+        beats = self.spark.readStream.schema(FEED_SCHEMA).parquet(self.clock_dir)
         writer = (
-            self.closed_sample_facts(feed_stream)
-            .writeStream.outputMode("append")
-            .option("checkpointLocation", self.checkpoint_dir)
-            .foreachBatch(self.process_closed)
+            feed_stream.unionByName(beats)
+            .writeStream.option("checkpointLocation", self.checkpoint_dir)
+            .foreachBatch(self.process)
         )
         if available_now:
             writer = writer.trigger(availableNow=True)
@@ -243,42 +237,44 @@ class FeedScorer:
         self.tick(last)
 
     # --------------------------------------------------------------- outputs
+    def _newest(self, name: str, schema: T.StructType) -> DataFrame:
+        """An output's rows from the newest decision of each epoch."""
+        decided = read_batches(self.spark, self.path("decided"), EPOCH_SCHEMA, keep_batch=True)
+        newest = decided.groupBy(*feed.EPOCH).agg(F.max("batch").alias("batch"))
+        rows = read_batches(self.spark, self.path(name), schema, keep_batch=True)
+        return rows.join(newest, [*feed.EPOCH, "batch"], "left_semi").select(*schema.fieldNames())
+
     def detections(self) -> DataFrame:
-        return read_batches(self.spark, self.path("detections"), DETECTION_SCHEMA)
+        return self._newest("detections", DETECTION_SCHEMA)
 
     def regions(self) -> DataFrame:
-        return read_batches(self.spark, self.path("regions"), REGION_SCHEMA)
+        return self._newest("regions", REGION_SCHEMA)
 
     def incomplete(self) -> DataFrame:
-        return read_batches(self.spark, self.path("incomplete"), INCOMPLETE_SCHEMA)
+        return self._newest("incomplete", INCOMPLETE_SCHEMA)
 
     def counts(self) -> DataFrame:
-        """Running counts per (mode, subject, word): the sum of every batch's deltas."""
-        deltas = read_batches(self.spark, self.path("counts"), COUNT_SCHEMA)
-        return deltas.groupBy("mode", "subject", "word").agg(
-            F.sum("n_epochs").cast("bigint").alias("n_epochs"),
+        """Running counts per (mode, subject, word) over all scored epochs."""
+        return self._newest("counts", COUNT_SCHEMA).groupBy("mode", "subject", "word").agg(
+            F.count("*").cast("bigint").alias("n_epochs"),
             F.sum("n_windows").cast("bigint").alias("n_windows"),
             F.sum("n_flagged").cast("bigint").alias("n_flagged"),
         )
 
-
-def _open_state_rows(query) -> int:
-    progress = query.lastProgress or {}
-    return sum(int(op.get("numRowsTotal", 0)) for op in progress.get("stateOperators", []))
+    def open_epochs(self) -> DataFrame:
+        """Epochs that still wait for the clock after the last batch."""
+        waiting = read_batches(self.spark, self.path("open"), EPOCH_SCHEMA, keep_batch=True)
+        clock = read_batches(self.spark, self.path("seen"), T.StructType([]), keep_batch=True)
+        return waiting.join(clock.agg(F.max("batch").alias("batch")), "batch", "left_semi").select(*EPOCH_SCHEMA.fieldNames())
 
 
-def replay(scorer: FeedScorer, feed_stream: DataFrame, feed_rows: DataFrame, max_ticks: int = 3) -> None:
+def replay(scorer: FeedScorer, feed_stream: DataFrame, feed_rows: DataFrame) -> None:
     """Run a finished feed to the end, closing every epoch.
 
-    The feed is complete, so the clock tick past its last epoch is written
-    before the run: the run reads the feed and the tick together, the
-    watermark moves past every epoch, and Spark's following no-data batch
-    evicts and scores them all. Should state other than the heartbeats' own
-    remain, the clock ticks again.
+    The clock tick past the last epoch is written first, so that one run reads
+    the feed and the tick. An epoch that is still open afterwards is an error.
     """
-    for tick in range(1, max_ticks + 1):
-        scorer.close_all(feed_rows)
-        query = scorer.start(feed_stream)
-        query.awaitTermination()
-        if _open_state_rows(query) <= tick:
-            break
+    scorer.close_all(feed_rows)
+    scorer.start(feed_stream).awaitTermination()
+    if left := scorer.open_epochs().count():
+        raise RuntimeError(f"{left} epochs of the finished feed are still open")

@@ -23,16 +23,16 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
     )
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All committed batches of an output, without the batch column.
+def read_batches(spark: SparkSession, path: str, schema: StructType, keep_batch: bool = False) -> DataFrame:
+    """All committed batches of an output, with the column ``batch`` only if asked for.
 
     The schema is given explicitly, so an output whose batches were all empty
     reads as an empty table.
     """
     from epochlens.session import exists
 
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
     with_batch = StructType([*schema.fields, StructField("batch", LongType())])
+    if not exists(spark, path):
+        return spark.createDataFrame([], with_batch if keep_batch else schema)
     df = spark.read.schema(with_batch).option("basePath", path).parquet(path)
-    return df.select(*[F.col(f.name) for f in schema.fields])
+    return df.select(*[F.col(f.name) for f in (with_batch if keep_batch else schema).fields])

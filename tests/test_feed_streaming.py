@@ -18,7 +18,7 @@ from epochlens.session import job_folder
 from epochlens.sources.dictionary import dictionary_scan
 from epochlens.sources.tables import read_table
 from epochlens.streaming.feed_store import FeedStore
-from epochlens.streaming.feed_stream import FeedScorer, feed_file_stream
+from epochlens.streaming.feed_stream import FeedScorer, feed_file_stream, replay
 
 PARTS = 6
 
@@ -91,6 +91,42 @@ def test_stream_equals_batch_across_batches_and_restart(spark, landed):
     assert sum(v[1] for k, v in counts.items() if k[0] == config.MEAN) == len(exp)
 
 
+def results(scorer):
+    rows = lambda frame: sorted(map(str, (tuple(r) for r in frame.collect())))
+    return [rows(scorer.detections().select("mode", "session", "epoch_idx", "window_start", "flagged")), rows(scorer.incomplete()), rows(scorer.regions()), rows(scorer.counts())]
+
+
+def test_results_do_not_depend_on_the_order_of_files(spark, landed):
+    folder, landing, rows, paths = landed
+    some = rows.where(F.col("session").isin([r[0] for r in rows.select("session").distinct().orderBy("session").limit(3).collect()]))
+    channel = some.agg(F.min("channel")).first()[0]
+    late = F.when(F.col("channel") == channel, 9).otherwise(F.ntile(3).over(Window.orderBy("epoch_ts", "time_step")))
+    parts = some.withColumn("part", late).persist()
+    words = dictionary_scan(read_table(spark, folder, "stimulus_lines"))
+    found = []
+    for order in ([0], [1, 2, 3, 9], [9, 3, 2, 1]):
+        target = job_folder(spark, "test_order")
+        scorer = FeedScorer(spark, job_folder(spark, "test_feed"), words)
+        for part in order:
+            parts.where((F.col("part") == part) | F.lit(order == [0])).drop("part").coalesce(1).write.mode("append").parquet(target)
+            scorer.start(feed_file_stream(spark, target, max_files=1)).awaitTermination()
+        replay(scorer, feed_file_stream(spark, target, max_files=1), some)
+        found.append(results(scorer))
+    assert found[0] == found[1] == found[2] and (found[0][0] or found[0][1])
+
+
+def test_delays_do_not_depend_on_the_time_zone(spark):
+    # Made-up times on both sides of a change of clocks in New York.
+    rows = spark.sql("select timestamp_ntz'2026-03-08 01:59:30' a, timestamp_ntz'2026-03-08 03:00:30.25' b")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert rows.select(feed.micros(F.col("b")) - feed.micros(F.col("a"))).first()[0] == 3_660_250_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_feed_store_keeps_each_sample_once(spark, landed):
     folder, landing, rows, paths = landed
     target = os.path.join(landing, "incoming_b")
