@@ -205,7 +205,8 @@ class RecordingSet:
                 n_epochs.alias("n_epochs"),
                 F.when(~empty, n_channels).cast("bigint").alias("n_channels"),
                 "header",
-                (F.coalesce(F.col("bytes_seen"), F.lit(0)) == F.col("size_bytes")).alias("complete"),
+                # The last line may lack its line end.
+                (F.coalesce(F.col("bytes_seen"), F.lit(0)) - F.col("size_bytes")).isin(0, 1).alias("complete"),
             )
             .withColumn(
                 "status",
@@ -274,11 +275,16 @@ class RecordingSet:
             "recording", "epoch_idx", "word"
         )
 
+    def _headers(self) -> DataFrame:
+        """recording and channel names of each header line; no other line is read further."""
+        heads = self.recording_lines.where(F.col("line_no") == 0).join(self.recordings.select("path", "recording"), "path")
+        fields = self.splitter(strip_final_cr(F.col("line")))
+        return heads.groupBy("recording").agg(F.min("line").alias("line")).select("recording", channel_fields(fields).alias("names"))
+
     def header_channels(self) -> DataFrame:
-        return self.lines.where(F.col("line_no") == 0).select(
-            "recording",
-            F.posexplode(channel_fields(F.col("fields"))).alias("channel_idx", "channel"),
-        ).withColumn("channel_idx", F.col("channel_idx").cast("bigint"))
+        return self._headers().select("recording", F.posexplode("names").alias("channel_idx", "channel")).withColumn(
+            "channel_idx", F.col("channel_idx").cast("bigint")
+        )
 
     def channel_projection(self) -> DataFrame:
         """Channel fields of header and sample lines; marker lines are skipped."""
@@ -292,11 +298,8 @@ class RecordingSet:
 
     def channel_layouts(self) -> DataFrame:
         """Distinct header layouts (names in order) and the recordings using each."""
-        heads = self.lines.where(F.col("line_no") == 0).select(
-            "recording", channel_fields(F.col("fields")).alias("names")
-        )
         return (
-            heads.groupBy(F.array_join("names", ",").alias("layout"))
+            self._headers().where(F.size("names") > 0).groupBy(F.array_join("names", ",").alias("layout"))
             .agg(
                 F.max(F.size("names")).cast("bigint").alias("n_channels"),
                 F.count("*").alias("n_recordings"),
@@ -305,10 +308,11 @@ class RecordingSet:
         )
 
     def uneven_recordings(self) -> DataFrame:
-        n1 = self.n + 1
-        return self.status.where(F.array_contains("problems", "uneven")).select(
-            "recording", "n_lines", F.pmod(F.col("n_lines") - 1, F.lit(n1)).cast("bigint").alias("remainder")
-        )
+        """Counts distinct line numbers; neither texts nor the word list are read."""
+        numbers = self.recording_lines.where(F.col("line_no").isNotNull()).select("path", "line_no")
+        counts = numbers.join(self.recordings.select("path", "recording"), "path").groupBy("recording").agg(F.count_distinct("line_no").alias("n_lines"))
+        remainder = F.pmod(F.col("n_lines") - 1, F.lit(self.n + 1)).cast("bigint")
+        return counts.select("recording", "n_lines", remainder.alias("remainder")).where("remainder <> 0")
 
     def bad_sample_lines(self) -> DataFrame:
         """Sample lines with a wrong channel field count or a non-numeric field."""
@@ -350,11 +354,8 @@ class RecordingSet:
         )
 
     def channel_name_join(self) -> DataFrame:
-        """Values named by their own file's header, via a join on position."""
-        names = self.header_channels()
-        return self.channel_unpivot().join(names, ["recording", "channel_idx"]).select(
-            "recording", "epoch_idx", "channel", "time_step", "value"
-        )
+        """Values named by the header that each line carries, by position."""
+        return self.samples.select("recording", "epoch_idx", "channel", "time_step", "value")
 
     def step_sums(self) -> DataFrame:
         """Per accepted epoch and time step: the sum and count of the channel values.

@@ -65,7 +65,7 @@ def resolve_requests(requests: DataFrame, catalog_status: DataFrame, picks: Data
         .when(F.col("w") < 1, "bad_window_size")
         .when(F.col("quarters") < 1, "bad_quarters")
         .when(F.col("cat_recording").isNull(), "unknown_subject")
-        .when(F.col("status") != "ok", "rejected_recording")
+        .when(F.col("status") == "rejected", "rejected_recording")
         .when(F.col("epoch_idx").isNull(), "word_not_found")
         .when(F.size(chosen) == 0, "no_channels")
     )

@@ -371,7 +371,7 @@ req AS (
 ),
 catalog AS (SELECT subject, max(recording) AS recording FROM recs GROUP BY subject),
 cat_status AS (
-  SELECT c.subject, c.recording, r.header, (len(r.problems) = 0 AND r.n_epochs > 0) AS accepted
+  SELECT c.subject, c.recording, r.header, len(r.problems) = 0 AS accepted
   FROM catalog c JOIN report r ON r.recording = c.recording
 ),
 first_ep AS (

@@ -15,6 +15,7 @@ from epochlens import config
 from epochlens.config import DetectorParams
 from epochlens.operators import detect, selection, stats
 from epochlens.operators.recordings import RecordingSet, accepted_epochs, numbered_lines as _numbered_lines
+from epochlens.session import job_folder
 from epochlens.sources import dictionary as dictionary_source
 from epochlens.sources import listing
 from epochlens.sources.tables import RecordingInputs, read_table
@@ -346,9 +347,14 @@ def _resolved_requests(spark: SparkSession, data_dir: str):
 
 
 def detect_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the requests, resolved once; those without an answer are stored with the reason."""
     from epochlens.operators import requests as req
 
     rs, resolved = _resolved_requests(spark, data_dir)
+    out = job_folder(spark, "requests")
+    resolved.write.parquet(f"{out}/resolved")
+    resolved = spark.read.parquet(f"{out}/resolved")
+    req.unanswered(resolved).write.parquet(f"{out}/unanswered")
     return req.score_selections(resolved, rs.samples)
 
 

@@ -34,12 +34,33 @@ def test_incremental_store_over_growing_listing(spark, sf01):
     assert store.read().count() == first
 
     store.run(full)
+    reports = spark.read.parquet(store.report_dir).count()
     store.run(full)
     assert rows(store.read()) == expected
+    assert spark.read.parquet(store.report_dir).count() == reports
+    report = RecordingSet.from_inputs(full).validation_report().where("status = 'rejected'")
+    assert {r.recording for r in store.rejected().collect()} == {r.recording for r in report.collect()}
     one = store.read("sub000001")
     assert rows(one) == [r for r in expected if r[1] == "sub000001"]
 
 
+def test_a_file_without_final_line_end_is_stored(spark, sf001):
+    full = RecordingInputs.load(spark, sf001)
+    shorter = full.file_listing.withColumn("size_bytes", F.col("size_bytes") - F.when(F.col("size_bytes") > 0, 1).otherwise(0))
+    store = stores.SampleStore(spark, job_folder(spark, "test_line_end"))
+    store.run(RecordingInputs(shorter, full.recording_lines, full.stimulus_lines))
+    assert store.read().count() == RecordingSet.from_inputs(full).samples.count() > 0
+
+
+def test_header_reports_read_little(spark, sf001):
+    full = RecordingSet.from_inputs(RecordingInputs.load(spark, sf001))
+    uneven = full.uneven_recordings()
+    plan = uneven._jdf.queryExecution().executedPlan().toString()
+    assert "line_no:bigint" in plan and "line:string" not in plan
+    assert not any("stimulus_lines" in name for name in uneven.inputFiles())
+    assert "EqualTo(line_no,0)" in full.header_channels()._jdf.queryExecution().executedPlan().toString()
+
+
 def test_streamed_ingest_equals_batch(spark, sf001):
     stream = RecordingStream(spark, job_folder(spark, "test_recording_stream"), read_table(spark, sf001, "stimulus_lines"))
     stream.start(
