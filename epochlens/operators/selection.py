@@ -144,3 +144,19 @@ def top_k_per_group(
     )
     ranked = survivors.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
     return ranked.where(F.col("rank") <= k).drop("bucket")
+
+
+def class_average_response(samples: DataFrame) -> DataFrame:
+    """Mean value per stimulus class, channel and time step, every subject weighing the same.
+
+    Epochs are averaged within each subject first. NaN values are left out.
+    """
+    point = ["stimulus_type", "channel", "time_step"]
+    by_subject = (
+        samples.where(~F.isnan("value"))
+        .groupBy("subject", *point)
+        .agg(F.avg("value").alias("mean_value"), F.count("*").alias("n_epochs"))
+    )
+    return by_subject.groupBy(*point).agg(
+        F.avg("mean_value").alias("mean_value"), F.count("*").alias("n_subjects"), F.sum("n_epochs").alias("n_epochs")
+    )

@@ -334,6 +334,10 @@ def stimulus_type_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.stimulus_type_balance(accepted_epochs(recordings(spark, data_dir)))
 
 
+def class_average_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    return selection.class_average_response(samples(spark, data_dir))
+
+
 # ------------------------------------------------------------- requests
 def _resolved_requests(spark: SparkSession, data_dir: str):
     from epochlens.operators import requests as req

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from epochlens.operators.recordings import RecordingSet
+from epochlens.operators.selection import class_average_response
 from epochlens.plans import store as stores
 from epochlens.session import job_folder
 from epochlens.sources import text_folder
@@ -52,6 +53,19 @@ def test_a_file_without_final_line_end_is_stored(spark, sf001):
     assert store.read().count() == RecordingSet.from_inputs(full).samples.count() > 0
 
 
+def test_stored_regions_cover_the_flagged_windows(spark, sf001):
+    regions = stores.stored_detection_regions(spark, sf001)
+    windows = regions.select("mode", "recording", "epoch_idx", F.explode(F.sequence("first_window", "last_window")).alias("w"))
+    flagged = stores.batch_epoch_detection(spark, sf001).where("flagged").select("mode", "recording", "epoch_idx", "window_start")
+    assert rows(windows) == rows(flagged) and regions.columns == stores.REGION_COLUMNS
+
+
+def test_each_subject_weighs_the_same_in_class_averages(spark):
+    data = [("a", 0, 1.0), ("a", 1, 3.0), ("b", 0, 6.0), ("b", 1, float("nan"))]
+    samples = spark.createDataFrame([(s, e, "noun", "C1", 1, v) for s, e, v in data], "subject string, epoch_idx long, stimulus_type string, channel string, time_step long, value double")
+    assert rows(class_average_response(samples)) == [("noun", "C1", 1, 4.0, 2, 3)]
+
+
 def test_header_reports_read_little(spark, sf001):
     full = RecordingSet.from_inputs(RecordingInputs.load(spark, sf001))
     uneven = full.uneven_recordings()
