@@ -7,8 +7,6 @@ quoting and no trimming, and numeric fields are read as doubles where 'NaN' and
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,12 +21,12 @@ def strip_final_cr(line: Column) -> Column:
 def split_fields(line: Column, delimiter: str = config.DELIMITER) -> Column:
     """Split a line into fields, dropping trailing empty fields.
 
-    A line that is empty or holds only delimiters has no fields at all.
+    ``delimiter`` is a regular expression. A line that is empty or holds only
+    delimiters has no fields at all.
     """
-    pattern = re.escape(delimiter)
-    trimmed = F.regexp_replace(line, f"(?:{pattern})+\\z", "")
+    trimmed = F.regexp_replace(line, f"(?:{delimiter})+\\z", "")
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
-        F.split(trimmed, pattern)
+        F.split(trimmed, delimiter)
     )
 
 

@@ -194,36 +194,38 @@ def flagged_samples(detections: DataFrame, window: int = config.DEFAULT_WINDOW,
 
     Window i covers positions i .. min(i + w - 1, n). Starts are consecutive,
     so the count for position t is a backward rows frame of w flags ending at t.
+    The last window stands for the positions behind it, where none starts.
     """
-    epochs = detections.groupBy(*key).agg(F.max("n").alias("n"))
-    steps = epochs.select(*key, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n"))).alias("time_step"))
-    flags = detections.select(*key, F.col("window_start").alias("time_step"), F.col("flagged").cast("int").alias("f"))
-    joined = steps.join(flags, [*key, "time_step"], "left")
+    start = F.col("window_start")
+    is_last = start == last_start(F.col("n"), window)
+    steps = F.when(is_last, F.sequence(start, F.col("n").cast("bigint"))).otherwise(F.array(start))
+    rows = detections.select(*key, "window_start", "flagged", F.explode(steps).alias("time_step"))
+    hit = (F.col("flagged") & (start == F.col("time_step"))).cast("int")
     frame = Window.partitionBy(*key).orderBy("time_step").rowsBetween(-(window - 1), 0)
-    covering = F.coalesce(F.sum(F.coalesce(F.col("f"), F.lit(0))).over(frame), F.lit(0)).cast("bigint")
-    return joined.select(*key, "time_step", covering.alias("n_covering")).withColumn(
-        "covered", F.col("n_covering") > 0
-    )
+    covering = F.coalesce(F.sum(hit).over(frame), F.lit(0)).cast("bigint")
+    return rows.select(*key, "time_step", covering.alias("n_covering")).withColumn("covered", F.col("n_covering") > 0)
 
 
-def epoch_flag_summary(detections: DataFrame, key: Key = DEFAULT_KEY, window: int = config.DEFAULT_WINDOW) -> DataFrame:
-    """Per epoch (and mode, when present): windows, flags, first flag, regions."""
-    regions = flagged_regions(detections, window, key)
-    per_epoch = detections.groupBy(*key).agg(
-        F.count("*").alias("n_windows"),
-        F.count_if(F.col("flagged")).alias("n_flagged"),
-        F.min(F.when(F.col("flagged"), F.col("window_start"))).alias("first_flagged"),
-    )
-    per_region = regions.groupBy(*key).agg(
-        F.count("*").alias("n_regions"), F.max("n_windows").alias("longest_region")
+def epoch_flag_summary(detections: DataFrame, key: Key = DEFAULT_KEY) -> DataFrame:
+    """Per epoch (and mode, when present): windows, flags, first flag, regions.
+
+    Windows are grouped by run of consecutive flags first (those without a
+    flag form one group), then by epoch, so the detector runs once.
+    """
+    so_far = F.count_if("flagged").over(Window.partitionBy(*key).orderBy("window_start"))
+    runs = (
+        detections.select(*key, "window_start", "flagged")
+        .withColumn("run", F.when(F.col("flagged"), F.col("window_start") - so_far))
+        .groupBy(*key, "run")
+        .agg(F.count("*").alias("size"), F.min("window_start").alias("first"))
     )
-    return per_epoch.join(per_region, list(key), "left").select(
-        *key,
-        "n_windows",
-        "n_flagged",
-        "first_flagged",
-        F.coalesce(F.col("n_regions"), F.lit(0)).cast("bigint").alias("n_regions"),
-        F.coalesce(F.col("longest_region"), F.lit(0)).cast("bigint").alias("longest_region"),
+    flagged = lambda column: F.when(F.col("run").isNotNull(), F.col(column))
+    return runs.groupBy(*key).agg(
+        F.sum("size").alias("n_windows"),
+        F.coalesce(F.sum(flagged("size")), F.lit(0)).cast("bigint").alias("n_flagged"),
+        F.min(flagged("first")).alias("first_flagged"),
+        F.count("run").alias("n_regions"),
+        F.coalesce(F.max(flagged("size")), F.lit(0)).cast("bigint").alias("longest_region"),
     )
 
 

@@ -44,6 +44,8 @@ class RecordingSet:
 
     Every view is a lazy DataFrame over the inputs; building one runs nothing.
 
+    delimiter: regular expression between the fields of a recording's lines;
+    the word list is always separated by tabs.
     splitter: optional Column -> Column function that turns a line (final
     carriage return removed) into its array of fields; the default splits on
     ``delimiter`` and drops trailing empty fields. It must be built from
@@ -72,7 +74,6 @@ class RecordingSet:
         self.stimulus_lines = stimulus_lines
         self.folder = folder
         self.n = samples_per_epoch
-        self.delimiter = delimiter
         self.exclude = exclude
         self.include = include
         self.splitter = splitter or (lambda line: split_fields(line, delimiter))
@@ -104,7 +105,7 @@ class RecordingSet:
 
     @cached_property
     def dictionary(self) -> DataFrame:
-        return dictionary_scan(self.stimulus_lines, self.delimiter)
+        return dictionary_scan(self.stimulus_lines)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -314,6 +315,32 @@ class RecordingSet:
         remainder = F.pmod(F.col("n_lines") - 1, F.lit(self.n + 1)).cast("bigint")
         return counts.select("recording", "n_lines", remainder.alias("remainder")).where("remainder <> 0")
 
+    def duplicate_recordings(self) -> DataFrame:
+        """recording, original, n_lines of each recording that repeats another line for line.
+
+        The original is the oldest file, then the one with the least name.
+        Lines are compared by two 64-bit hashes, so no text is shuffled;
+        recordings of fewer than two lines are left out.
+        """
+        text = strip_final_cr(F.col("line"))
+        digests = [F.xxhash64(F.lit(seed), "line_no", text).alias(f"h{seed}") for seed in (1, 2)]
+        hashed = (
+            self.recording_lines.where(F.col("line_no").isNotNull())
+            .join(self.recordings.select("path", "recording"), "path")
+            .select("recording", "line_no", *digests)
+            .distinct()
+        )
+        content = ["n_lines", "x1", "x2"]
+        contents = (
+            hashed.groupBy("recording")
+            .agg(F.count("*").alias("n_lines"), F.bit_xor("h1").alias("x1"), F.bit_xor("h2").alias("x2"))
+            .where("n_lines >= 2")
+        )
+        age = self.file_listing.select("path", "modified_ts").join(self.recordings.select("path", "recording"), "path")
+        dated = contents.join(age, "recording")
+        first = dated.groupBy(*content).agg(F.min(F.struct("modified_ts", "recording"))["recording"].alias("original"))
+        return dated.join(first, content).where("recording <> original").select("recording", "original", "n_lines")
+
     def bad_sample_lines(self) -> DataFrame:
         """Sample lines with a wrong channel field count or a non-numeric field."""
         chan = channel_fields(F.col("fields"))

@@ -447,6 +447,15 @@ WITH {INGEST_CTES}
 SELECT recording, line_no, line FROM lines
 """
 
+DUPLICATE_RECORDINGS_SQL = f"""
+WITH {INGEST_CTES},
+texts AS (SELECT recording, count(*) AS n_lines, string_agg(line_no || ':' || length(line) || ':' || line, chr(10) ORDER BY line_no) AS body
+          FROM lines GROUP BY recording HAVING count(*) >= 2),
+dated AS (SELECT t.*, first_value(recording) OVER (PARTITION BY body ORDER BY f.modified_ts, recording) AS original
+          FROM texts t JOIN file_listing f ON f.file_name = t.recording AND f.folder = '/lab/signals/incoming' AND NOT f.is_dir)
+SELECT recording, original, n_lines FROM dated WHERE recording <> original
+"""
+
 CHANNEL_PROJECTION_SQL = f"""
 WITH {INGEST_CTES}
 SELECT recording, line_no, CAST(i - 1 AS BIGINT) AS field_idx, chan[i] AS field

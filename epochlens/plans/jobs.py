@@ -53,6 +53,10 @@ def numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------- parsing
+def duplicate_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recordings(spark, data_dir).duplicate_recordings()
+
+
 def channel_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return recordings(spark, data_dir).channel_projection()
 
@@ -233,7 +237,7 @@ def batch_detections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def epoch_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     det = detect.both_modes(_samples(spark, data_dir), DetectorParams())
-    return detect.epoch_flag_summary(det, ["mode", *KEY], config.DEFAULT_WINDOW)
+    return detect.epoch_flag_summary(det, ["mode", *KEY])
 
 
 def detector_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def _reveal_fn(params: DetectorParams, mode: str, n: int, lateness_ms: int):
         else:
             old = pd.DataFrame(columns=["channel", "time_step", "neg_arrival", "value"])
             emitted, last = set(), None
-        epoch_ts = new["epoch_ts"].iloc[0] if len(new) else None
+        epoch_ms = int(new["epoch_ms"].iloc[0]) if len(new) else None
         if len(new):
             batch_last = new["arrival_ts"].max()
             last = batch_last if last is None else max(last, batch_last)
@@ -106,8 +106,8 @@ def _reveal_fn(params: DetectorParams, mode: str, n: int, lateness_ms: int):
             list(rows["channel"]), [int(x) for x in rows["time_step"]], [int(x) for x in rows["neg_arrival"]],
             [float(x) for x in rows["value"]], sorted(emitted), last,
         ))
-        if epoch_ts is not None:
-            state.setTimeoutTimestamp(int(pd.Timestamp(epoch_ts).timestamp() * 1000) + lateness_ms)
+        if epoch_ms is not None:
+            state.setTimeoutTimestamp(epoch_ms + lateness_ms)
         yield pd.DataFrame(out, columns=_OUT_COLUMNS)
 
     return reveal
@@ -121,17 +121,22 @@ def early_flags(
     lateness_minutes: int = config.DEFAULT_LATENESS_MINUTES,
     samples_per_epoch: int = config.SAMPLES_PER_EPOCH,
 ) -> DataFrame:
-    """Streaming rows of revealed windows; epochs with unlisted words are skipped."""
-    counted = feed.is_counted(lateness_minutes)
+    """Streaming rows of revealed windows; epochs with unlisted words are skipped.
+
+    Event times are counted from the clock as the feed shows it, so neither the
+    session's time zone nor a clock change moves them.
+    """
     rows = (
-        feed_stream.withColumn("epoch_ts", F.col("epoch_ts").cast("timestamp"))
+        feed_stream.withColumn("counted", feed.is_counted(lateness_minutes))
+        .withColumn("neg_arrival", -feed.micros(F.col("arrival_ts")))
+        .withColumn("epoch_ts", F.timestamp_micros(feed.micros(F.col("epoch_ts"))))
         .withColumn("arrival_ts", F.col("arrival_ts").cast("timestamp"))
         .withWatermark("epoch_ts", f"{int(lateness_minutes)} minutes")
-        .where(counted)
+        .where("counted")
         .join(dictionary.select("word"), "word", "left_semi")
         .select(
             "session", "subject", "epoch_idx", "word", "channel", "time_step", "value",
-            (-feed.micros(F.col("arrival_ts"))).alias("neg_arrival"), "epoch_ts", "arrival_ts",
+            "neg_arrival", "epoch_ts", F.unix_millis("epoch_ts").alias("epoch_ms"), "arrival_ts",
         )
     )
     fn = _reveal_fn(params, mode, int(samples_per_epoch), int(lateness_minutes) * 60_000)

@@ -27,6 +27,7 @@ CASES = [
     ("request_validation", ref.REQUEST_VALIDATION_SQL, ["request_id"], None),
     ("recording_discovery", ref.RECORDING_DISCOVERY_SQL, ["recording"], None),
     ("numbered_lines", ref.NUMBERED_LINES_SQL, ["recording", "line_no"], None),
+    ("duplicate_recordings", ref.DUPLICATE_RECORDINGS_SQL, ["recording"], None),
     ("channel_projection", ref.CHANNEL_PROJECTION_SQL, ["recording", "line_no", "field_idx"], None),
     ("header_channels", ref.HEADER_CHANNELS_SQL, ["recording", "channel_idx"], None),
     ("epoch_segmentation", ref.EPOCH_SEGMENTATION_SQL, ["recording", "line_no"], None),

@@ -101,7 +101,7 @@ def test_regions_and_covered_samples(spark):
     assert [(r.first_window, r.last_window, r.n_windows, r.end_step) for r in regions] == [(2, 3, 2, 4)]
     covered = detect.flagged_samples(det, 2).orderBy("time_step").collect()
     assert [r.n_covering for r in covered] == [0, 1, 2, 1]
-    summary = detect.epoch_flag_summary(det, window=2).collect()[0]
+    summary = detect.epoch_flag_summary(det).collect()[0]
     assert (summary.n_windows, summary.n_flagged, summary.first_flagged, summary.n_regions, summary.longest_region) == (3, 2, 2, 1, 2)
 
 

@@ -146,3 +146,18 @@ def test_unknown_words_and_layouts(spark):
     assert unknown == [("S0_task.csv", 1, "climb ")]
     layouts = rs.channel_layouts().collect()
     assert [(r.layout, r.n_channels, r.n_recordings, r.first_recording) for r in layouts] == [("a,b", 2, 2, "S0_task.csv")]
+
+
+def test_delimiter_is_a_pattern_for_recordings_only(spark):
+    mixed = "\n".join(line.replace("\t", ";") if i % 2 else line for i, line in enumerate(S0.split("\n")))
+    inputs = make_inputs(spark, {f"{FOLDER}/S0_task.csv": mixed}, WORDS)
+    got = RecordingSet.from_inputs(inputs, samples_per_epoch=2, delimiter="[\t;]").samples.collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, rs_of(spark, {f"{FOLDER}/S0_task.csv": S0}).samples.collect()))
+
+
+def test_duplicate_recordings_name_the_first(spark):
+    files = {f"{FOLDER}/{name}.csv": text for name, text in [
+        ("b", S0), ("a", S0.replace("\n", "\r\n")), ("c", S0[:-1]), ("other", S0.replace("2.5", "2.6")), ("head", "m\n"), ("head2", "m\n"), ("none", ""),
+    ]}
+    n = S0.count("\n")
+    assert sorted(map(tuple, rs_of(spark, files).duplicate_recordings().collect())) == [("b.csv", "a.csv", n), ("c.csv", "a.csv", n)]
