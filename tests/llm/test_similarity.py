@@ -132,10 +132,28 @@ def test_whole_licences_are_found_in_any_spelling(spark):
         (5, "", None, 0),
         (6, f"Words.\n\n{mit}\n\nMore.", None, 0),
         (7, "Some text that is licensed under the MIT License.", None, 0),
+        (8, f"MIT License\n\nCopyright (c) 2020 A. Person\n\n{mit}\n", None, 0),
+        (9, "© 2020 A. Person\nReleased under\nthe MIT License.\n\nMore.", None, 0),
     ]
     found = license_scan.scan(spark.createDataFrame(docs, DOCS), license_scan.known_licenses(spark)).collect()
-    assert {(r["doc_id"], r["license"], r["whole_text"]) for r in found if r["license"] != "reserved"} >= {(1, "MIT", True), (2, "Apache-2.0", False)}
-    assert {r["doc_id"] for r in found} <= {1, 2, 6}
+    assert {(r["doc_id"], r["license"], r["whole_text"]) for r in found if r["license"] != "reserved"} == {
+        (1, "MIT", True),
+        (2, "Apache-2.0", False),
+        (6, "MIT", False),
+        (8, "MIT", True),
+        (9, "MIT", False),
+    }
+
+
+def test_long_licences_are_found_inside_documents(spark):
+    known = license_scan.known_licenses(spark)
+    long = [r for r in known.collect() if len(r["text"].split()) >= 25]
+    assert {r["license"] for r in long} == {"AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0"}
+    docs = [(i, "Words.\n" + "".join(f" * {line}\n" for line in r["text"].split("\n")) + "More.", None, 0) for i, r in enumerate(long)]
+    # The usual line breaks put the word "copyright" first.
+    docs.append((-1, license_scan.TEXTS["ISC"].replace("above copyright", "above\ncopyright"), None, 0))
+    found = {(r["doc_id"], r["license"]): r["n_places"] for r in license_scan.scan(spark.createDataFrame(docs, DOCS), known).collect()}
+    assert all(found[i, r["license"]] == 1 for i, r in enumerate(long)) and found[-1, "ISC"] == 1
 
 
 def test_fingerprints_tell_equal_edited_and_other_texts(spark):
