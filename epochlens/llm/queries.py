@@ -28,7 +28,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     # At most twice the texts that are learned from: few enough to find them without moving the others.
     some = labels.sampleBy("toxic", {k: min(1.0, 2 * toxicity.TEXTS_PER_CLASS / n) for k, n in sizes.items()}, seed=3)
-    model = toxicity.fit(docs.join(F.broadcast(some), "doc_id"))
+    model = toxicity.fit(docs.join(F.broadcast(some), "doc_id"), totals=sizes)
     return toxicity.rate(docs, model).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -122,10 +122,12 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", per_class: int = TEXTS_PER_CLASS) -> ToxicityModel:
+def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", per_class: int = TEXTS_PER_CLASS, totals: dict[int, int] | None = None) -> ToxicityModel:
     """Learn from about ``per_class`` random texts of each label (1 is toxic).
 
-    Rows without text or label are ignored. Equal texts count once. Without
+    If ``labelled`` is itself a sample, ``totals`` gives the number of rows of
+    each label that it was drawn from, as scores depend on how rare toxic texts
+    are. Rows without text or label are ignored. Equal texts count once. Without
     toxic texts the lexicon is empty, and every text gets the same low score.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
@@ -164,7 +166,8 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", p
     finally:
         sample.unpersist()
     # The sample has other shares of the labels than the labelled rows.
-    prior = math.log((sizes.get(1, 0) + 0.5) / (sizes.get(0, 0) + 0.5))
+    totals = totals or sizes
+    prior = math.log((totals.get(1, 0) + 0.5) / (totals.get(0, 0) + 0.5))
     ratio = lambda bad, good: math.log((bad + 0.5) / (texts[1] + 1)) - math.log((good + 0.5) / (texts[0] + 1))
     found = {(r["kind"], r["name"]): (r["bad"], r["all"] - r["bad"]) for r in counted}
     hit = found.get(("any", "True"), (0, 0))
