@@ -110,6 +110,22 @@ def test_benchmark_items_are_found_with_other_values(spark, text, found):
     assert {(r["item_id"], r["same_values"]) for r in leaks} == found
 
 
+@pytest.mark.parametrize(
+    "item, text, same",
+    [
+        # A word put in or left out, a name of two words, a changed word in a short item.
+        (ITEMS[1][1], ITEMS[1][1].replace("trees turn", "trees often turn"), True),
+        (ITEMS[1][1], ITEMS[1][1].replace("turn ", ""), True),
+        (ITEMS[0][1], ITEMS[0][1].replace("Boston", "New York"), False),
+        ("Why do old trees lose all of their green leaves so early?", "Why do old trees lose all of the green leaves so early?", True),
+    ],
+)
+def test_changed_items_are_found(spark, item, text, same):
+    docs = spark.createDataFrame([(1, text, None, 0)], DOCS)
+    leaks = decontaminate.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [r["same_values"] for r in leaks] == ([] if same is None else [same])
+
+
 def test_one_old_value_with_two_new_ones_is_no_leak(spark):
     item = [(1, "With 7 apples in the first basket and 7 apples in the second one there are enough.")]
     docs = [(1, item[0][1].replace("7", "9"), None, 0), (2, item[0][1].replace("7", "9", 1).replace("7", "4"), None, 0)]
