@@ -110,6 +110,9 @@ def test_benchmark_items_are_found_with_other_values(spark, text, found):
     assert {(r["item_id"], r["same_values"]) for r in leaks} == found
 
 
+ANNA = "Anna has 12 apples. Anna gives 5 to Ben. Anna buys 3 more. How many apples does Anna have now?"
+
+
 @pytest.mark.parametrize(
     "item, text, same",
     [
@@ -118,6 +121,10 @@ def test_benchmark_items_are_found_with_other_values(spark, text, found):
         (ITEMS[1][1], ITEMS[1][1].replace("turn ", ""), True),
         (ITEMS[0][1], ITEMS[0][1].replace("Boston", "New York"), False),
         ("Why do old trees lose all of their green leaves so early?", "Why do old trees lose all of the green leaves so early?", True),
+        # Names that begin sentences and lines.
+        (ANNA, ANNA.replace("Anna", "Olga"), False),
+        (ANNA, ANNA.replace(" ", "\n"), True),
+        (ANNA, ANNA.upper(), True),
     ],
 )
 def test_changed_items_are_found(spark, item, text, same):
