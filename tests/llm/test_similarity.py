@@ -110,6 +110,7 @@ def test_benchmark_items_are_found_with_other_values(spark, text, found):
     assert {(r["item_id"], r["same_values"]) for r in leaks} == found
 
 
+NUMBERS = "Which number comes next in this row: 2, 4, 8, 16, 32, 64, 128, 256, 512, 1024, 2048, 4096, 8192, 16384, 32768, 65536, 131072, 262144, 524288"
 ANNA = "Anna has 12 apples. Anna gives 5 to Ben. Anna buys 3 more. How many apples does Anna have now?"
 
 
@@ -125,6 +126,9 @@ ANNA = "Anna has 12 apples. Anna gives 5 to Ben. Anna buys 3 more. How many appl
         (ANNA, ANNA.replace("Anna", "Olga"), False),
         (ANNA, ANNA.replace(" ", "\n"), True),
         (ANNA, ANNA.upper(), True),
+        # Mostly numbers.
+        (NUMBERS, f"Before. {NUMBERS} Behind.", True),
+        (NUMBERS, " ".join(str(i * 7) for i in range(40)), None),
     ],
 )
 def test_changed_items_are_found(spark, item, text, same):
