@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epochlens.llm import decontaminate, html_extract, language_id, license_scan, ngram_jaccard, secret_scan, sentencepiece_codec, toxicity
+from epochlens.llm import (
+    decontaminate,
+    html_extract,
+    language_id,
+    license_scan,
+    minhash_dedup,
+    ngram_jaccard,
+    secret_scan,
+    sentencepiece_codec,
+    toxicity,
+    whitening,
+)
 from epochlens.sources.tables import read_table
 
 
@@ -75,3 +90,40 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def minhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of each document, and the one document kept of it."""
+    return minhash_dedup.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first whitened coordinates of each embedding."""
+    vectors = read_table(spark, folder, "embeddings")
+    return whitening.whiten(vectors, whitening.fit(vectors))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """(conv_id, sha256) of each conversation's ``role:text`` lines by position and part.
+
+    The digest of a conversation is one running value, so its turns pass
+    through one task, a batch at a time.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = lambda key, digest: pa.RecordBatch.from_pydict({"conv_id": pa.array([key], pa.int64()), "sha256": [digest.hexdigest()]})
+        now, digest = None, None
+        for batch in batches:
+            for key, line in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if digest is None or key != now:
+                    if digest is not None:
+                        yield made(now, digest)
+                    now, digest = key, hashlib.sha256()
+                else:
+                    digest.update(b"\n")
+                digest.update(line.as_py().encode())
+        if digest is not None:
+            yield made(now, digest)
+
+    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "position", "part")
+    return ordered.select("conv_id", F.concat("role", F.lit(":"), "text").alias("line")).mapInArrow(run, "conv_id long, sha256 string")
