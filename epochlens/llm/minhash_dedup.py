@@ -15,8 +15,9 @@ probability of 1.4e-4, and fewer than one in 300 pairs at 0.3 is compared.
    nothing and leaves most texts without any key.
 3. In each table entry all classes are compared with its most typical one, so
    that a large group of copies needs no comparison of all its pairs.
-4. Entries that still hold classes of different groups have those compared
-   with each other, so no link is lost to the choice in step 3.
+4. Classes in entries that still hold different groups are compared with each
+   other where they agree in one of their rarest shingles, as similar sets
+   must, so no link is lost to the choice in step 3.
 """
 
 from __future__ import annotations
@@ -124,6 +125,41 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _rarest_pairs(classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that agree in one of their rarest shingles.
+
+    In sets ordered by frequency, similar ones must agree within the first
+    ``100 - percent`` per cent. A passage that many texts share is frequent,
+    so it brings only those together that hold little else.
+    """
+    listed = classes.select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("token"))
+    counts = listed.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
+    rare = (
+        listed.join(counts, "token")
+        .groupBy("id", "component", "n")
+        .agg(F.count("*").alias("shared"), F.sort_array(F.collect_list(F.struct("df", "token"))).alias("own"))
+        .select("id", "component", "n", "shared", F.posexplode("own.token").alias("i", "token"))
+        # Shingles of this class alone come first, so this many are left from here on.
+        .withColumn("left", F.col("shared") - F.col("i"))
+        .where(100 * F.col("left") >= percent * F.col("n"))
+    )
+    rare = stored(rare, "rare")
+    mixed = rare.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token")
+    rare = rare.join(mixed, "token")
+    x, y = rare.alias("x"), rare.alias("y")
+    return (
+        x.join(
+            y,
+            (F.col("x.token") == F.col("y.token"))
+            & (F.col("x.id") < F.col("y.id"))
+            & (F.col("x.component") != F.col("y.component"))
+            & ((100 + percent) * F.least("x.left", "y.left") >= percent * (F.col("x.n") + F.col("y.n"))),
+        )
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -183,21 +219,9 @@ def near_duplicates(
 
     placed = keys.select("key", "id", "n").join(groups, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    open_rows = stored(placed.join(mixed, "key"), "open")
-    x, y = open_rows.alias("x"), open_rows.alias("y")
-    others = (
-        x.join(
-            y,
-            (F.col("x.key") == F.col("y.key"))
-            & (F.col("x.id") < F.col("y.id"))
-            & (F.col("x.component") != F.col("y.component"))
-            & _similar_sizes(F.col("x.n"), F.col("y.n"), percent),
-        )
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        .distinct()
-    )
+    undecided = stored(placed.join(mixed, "key").select("id", "component").distinct(), "undecided")
     tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = _confirmed(others.join(tried, ["a", "b"], "left_anti"), sets, percent)
+    more = _confirmed(_rarest_pairs(undecided.join(sets, "id"), percent).join(tried, ["a", "b"], "left_anti"), sets, percent)
     final = connected_components(links.unionByName(more)).withColumnRenamed("component", "group")
 
     leads = classes.select("digest", "id").join(final, "id", "left").select("digest", F.coalesce("group", "id").alias("group"))
