@@ -2,9 +2,9 @@
 
 Texts become templates: numbers, units and capitalised words turn into typed
 placeholders, all other words into lower case. A second template keeps names as
-lower-case words, for copies in other letter case. The longest word of each
-window of a benchmark item is an anchor; documents with too few anchors of every
-item are clean. For the others, windows of template words are joined by hash.
+lower-case words, for copies in other letter case. The longest pair of words in
+each window of a benchmark item is an anchor; documents with too few anchors of
+every item are clean. For the others, windows of template words are joined by hash.
 The item's words in matching windows at neighbouring offsets are counted, so
 that words may be changed, added or left out between them. Then the values in
 the placeholders are compared: a question asked again with other values has one
@@ -86,20 +86,29 @@ def _covered(starts: Column, width: Column) -> Column:
 
 def _anchored(texts: DataFrame, items: DataFrame, small: bool) -> DataFrame:
     """Ids of texts with anchors for windows that hold enough words of one item."""
-    # In windows of placeholders alone, values are compared, so that a value is the anchor.
-    cut = lambda form, i: F.transform(F.slice("item_words", i, F.col("width")), form)
-    literal = lambda i: F.filter(cut(_template, i), lambda w: ~w.isin("@", "#", "~"))
-    plain = lambda i: F.transform(cut(_value, i), lambda w: F.substring_index(w, " ", 1))
-    longest = lambda found: F.array_max(F.transform(found, lambda w: F.struct(F.length(w).alias("size"), w.alias("word"))))["word"]
+    literal = lambda w: ~_template(w).isin("@", "#", "~")
+    sized = lambda text, *parts: F.struct(F.length(text).alias("size"), F.xxhash64(*parts).alias("word"))
+    alone = lambda w: sized(_value(w), F.substring_index(_value(w), " ", 1))
+    together = lambda a, b: F.when(literal(a) & literal(b), sized(F.concat(a, b), F.lower(a), F.lower(b)))
+
+    def longest(i: Column) -> Column:
+        """The longest pair of literal words in the window at ``i``, else the longest literal word, else the longest value."""
+        cut = F.slice("item_words", i, F.col("width"))
+        pairs = F.zip_with(cut, F.slice("item_words", i + 1, F.col("width") - 1), together)
+        choices = (F.filter(pairs, lambda p: p.isNotNull()), F.transform(F.filter(cut, literal), alone), F.transform(cut, alone))
+        return F.coalesce(*(F.array_max(c) for c in choices))["word"]
+
     starts = F.sequence(F.lit(1), F.col("n_words") - F.col("width") + 1)
-    anchor = lambda i: F.struct(i.alias("start"), F.when(F.size(literal(i)) > 0, longest(literal(i))).otherwise(longest(plain(i))).alias("word"))
+    anchor = lambda i: F.struct(i.alias("start"), longest(i).alias("word"))
     anchors = (
         items.select("item", "needed", "width", F.explode(F.transform(starts, anchor)).alias("a"))
         .groupBy("item", "needed", "width", "a.word")
         .agg(F.collect_list("a.start").alias("starts"))
         .select("item", "needed", "word", _covered(F.col("starts"), F.col("width")).alias("weight"))
     )
-    found = texts.select("id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}+|{NUMBER}"), F.lit(0)))).alias("word"))
+    listed = texts.select("id", F.explode(F.array(F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}+|{NUMBER}"), F.lit(0)))).alias("words"))
+    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.xxhash64(a, b))
+    found = listed.select("id", F.explode(F.array_distinct(F.concat(F.transform("words", lambda w: F.xxhash64(w)), pairs))).alias("word"))
     return (
         found.join(F.broadcast(anchors) if small else anchors, "word")
         .groupBy("id", "item", "needed", "word")

@@ -23,7 +23,7 @@ TEXTS_PER_LANGUAGE = 2000
 SWITCH = 12.0
 BUCKETS = 1 << 15
 WORD = re.compile(r"[^\W\d_]+")
-SLICE_CHARS = 6_000_000
+SLICE_CHARS = 1_000_000
 
 #: First code point of the ranges that matter, with the script that starts there.
 SCRIPTS = [
@@ -70,6 +70,8 @@ class LanguageModel:
     def label(self, texts: list[str]) -> list[tuple[str, float, list[dict]]]:
         """(language, share of letters in it, spans in code points) of each text."""
         found = [WORD.findall(t.lower()) for t in texts]
+        # Signs such as "½" count as word characters, but a text of them alone has no language.
+        found = [w if any(c.isalpha() for x in w for c in x) else [] for w in found]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         if not self.languages or not sizes.sum():
             return [(UNKNOWN, 0.0, [])] * len(texts)

@@ -61,9 +61,8 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     codec = sentencepiece_codec.PieceCodec(sentencepiece_codec.default_model())
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    both = sentencepiece_codec.decode(sentencepiece_codec.encode(docs, codec), codec)
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return both.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", same.alias("round_trip"))
+    encoded = sentencepiece_codec.encode(docs, codec, same="round_trip")
+    return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "round_trip")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

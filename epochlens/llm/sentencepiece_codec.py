@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
-SLICE_CHARS = 1_500_000
+SLICE_CHARS = 1_000_000
 #: Distinct words whose pieces a Python worker remembers.
 REMEMBERED = 1_000_000
 
@@ -235,20 +235,34 @@ class PieceCodec:
         return b"".join([self.bytes[i] for i in ids]).decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
 
-def encode(docs: DataFrame, codec: PieceCodec, text_col: str = "text", out: str = "pieces") -> DataFrame:
+def encode(docs: DataFrame, codec: PieceCodec, text_col: str = "text", out: str = "pieces", same: str | None = None) -> DataFrame:
     """``docs`` with the piece ids of each whole text in the column ``out``.
 
-    Null and empty texts have no pieces. A column called ``out`` is replaced.
+    Null and empty texts have no pieces. If ``same`` is given, a column of that
+    name tells whether the pieces decode to the text again; this happens beside
+    the encoding, so a task needs one Python process only. Columns of these
+    names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
 
+    def encoded(batch: pd.Series) -> Iterator[tuple[str, np.ndarray]]:
+        for _, part in batch.groupby(batch.str.len().cumsum() // SLICE_CHARS):
+            texts = part.tolist()
+            yield from zip(texts, (ids.astype(np.int32) for ids in shared.value.encode(texts)))
+
     def run(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            batch = batch.fillna("")
-            parts = batch.groupby(batch.str.len().cumsum() // SLICE_CHARS)
-            yield pd.Series([ids.astype(np.int32) for _, part in parts for ids in shared.value.encode(part.tolist())])
+            yield pd.Series([ids for _, ids in encoded(batch.fillna(""))])
+
+    def checked(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in texts:
+            rows = [(ids, shared.value.decode(ids.tolist()) == text) for text, ids in encoded(batch.fillna(""))]
+            yield pd.DataFrame(rows, columns=["ids", "same"])
 
-    return docs.withColumn(out, F.pandas_udf(run, "array<int>")(F.col(text_col)))
+    if same is None:
+        return docs.withColumn(out, F.pandas_udf(run, "array<int>")(F.col(text_col)))
+    both = F.pandas_udf(checked, "ids array<int>, same boolean")(F.col(text_col))
+    return docs.withColumn(out, both).withColumn(same, F.col(f"`{out}`.same")).withColumn(out, F.col(f"`{out}`.ids"))
 
 
 def decode(encoded: DataFrame, codec: PieceCodec, pieces_col: str = "pieces", out: str = "decoded") -> DataFrame:
