@@ -5,22 +5,22 @@ baseline quarters and a channel subset; nulls take the viewer's defaults. It
 is answered on the subject's catalog recording, on the first epoch of the
 word, restricted to the named channels that the epoch has.
 
-Requests carry their own window sizes, and a Spark window frame needs literal
-bounds, so the statistics of answered requests are computed per selection in
-``applyInPandas``: each group is one epoch's chosen channels (at most
-channels x samples-per-epoch values), scored with numpy. Identical selections
-are scored once and shared by all requests that make them.
+Requests carry their own window sizes, which a window frame can't take. So each
+channel of an epoch has running sums of its values and their squares, and any
+window is the difference of two of them. The values are centred first, which
+keeps small variances precise. An epoch is one row, so a selection looks up its
+channels there and no sample is copied. Identical selections are scored once
+and shared by all requests that make them.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epochlens import config
+from epochlens.functions import exceeds
+from epochlens.operators.stats import last_start
 
 REASONS = (
     "bad_mode",
@@ -33,10 +33,8 @@ REASONS = (
 )
 
 SELECTION = ["recording", "epoch_idx", "mode", "w", "quarters", "chosen"]
-SCORE_SCHEMA = (
-    "recording string, epoch_idx bigint, mode string, w bigint, quarters bigint, chosen array<string>, "
-    "window_start bigint, stat double, baseline double, flagged boolean"
-)
+#: Signs of values that aren't finite, counted in one running sum; an epoch has fewer than 2 ** 20 samples.
+_NAN, _ABOVE, _BELOW = 1, 1 << 20, 1 << 40
 
 
 def resolve_requests(requests: DataFrame, catalog_status: DataFrame, picks: DataFrame) -> DataFrame:
@@ -81,58 +79,84 @@ def resolve_requests(requests: DataFrame, catalog_status: DataFrame, picks: Data
     )
 
 
-def _score(pdf: pd.DataFrame) -> pd.DataFrame:
-    first = pdf.iloc[0]
-    w, q, mode = int(first["w"]), int(first["quarters"]), first["mode"]
-    pdf = pdf.sort_values(["channel", "time_step"])
-    n_channels = pdf["channel"].nunique()
-    values = pdf["value"].to_numpy(dtype="float64")
-    n = len(values) // n_channels
-    values = values.reshape(n_channels, n)
-    b = (n // 4) * q
-    if b < 1:
-        return pd.DataFrame(columns=SCORE_SCHEMA_COLUMNS)
-    size = min(w, n)
-    n_windows = max(n - w + 1, 1)
-    windows = sliding_window_view(values, size, axis=1)[:, :n_windows, :]
-    block = values[:, : min(b, n)]
-    with np.errstate(invalid="ignore"):
-        if mode == config.MEAN:
-            stat = (windows.sum(axis=2) / w).mean(axis=0)
-            baseline = float((block.sum(axis=1) / b).mean())
-        else:
-            stat = windows.var(axis=2).var(axis=0)
-            baseline = float(block.var(axis=1).var())
-        flagged = ~np.isnan(stat) & (not np.isnan(baseline)) & (stat > baseline)
-    out = pd.DataFrame(
-        {
-            "window_start": np.arange(1, n_windows + 1, dtype="int64"),
-            "stat": stat,
-            "baseline": baseline,
-            "flagged": flagged,
-        }
+def running_sums(samples: DataFrame) -> DataFrame:
+    """One row per epoch: recording, epoch_idx, n and the sums of each channel.
+
+    ``channels`` holds each channel's name, ``centre`` and ``sums``, whose
+    element i covers the first i values: their sum and sum of squares after
+    taking off the centre, and a count of those that aren't finite.
+    """
+    whole = Window.partitionBy(*config.EPOCH_KEY, "channel")
+    until = whole.orderBy("time_step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    value = F.col("value")
+    odd = F.when(F.isnan(value), _NAN).when(value == float("inf"), _ABOVE).when(value == float("-inf"), _BELOW).otherwise(0).cast("long")
+    # A constant channel is its own centre exactly, so that its variance is zero.
+    finite = F.when(F.col("odd") == 0, value)
+    centre = F.when(F.min(finite).over(whole) == F.max(finite).over(whole), F.min(finite).over(whole)).otherwise(F.avg(finite).over(whole))
+    off = F.coalesce(finite - F.col("centre"), F.lit(0.0))
+    sums = F.struct("time_step", F.sum("off").over(until).alias("s1"), F.sum(F.col("off") * F.col("off")).over(until).alias("s2"), F.sum("odd").over(until).alias("odd"))
+    none = F.struct(F.lit(0).cast("long").alias("time_step"), F.lit(0.0).alias("s1"), F.lit(0.0).alias("s2"), F.lit(0).cast("long").alias("odd"))
+    return (
+        samples.select(*config.EPOCH_KEY, "channel", "time_step", "value")
+        .repartition(*config.EPOCH_KEY)
+        .withColumn("odd", odd)
+        .withColumn("centre", F.coalesce(centre, F.lit(0.0)))
+        .withColumn("off", off)
+        .select(*config.EPOCH_KEY, "channel", "centre", sums.alias("s"))
+        .groupBy(*config.EPOCH_KEY, "channel", "centre")
+        .agg(F.concat(F.array(none), F.array_sort(F.collect_list("s"))).alias("sums"))
+        .groupBy(*config.EPOCH_KEY)
+        .agg((F.max(F.size("sums")) - 1).cast("long").alias("n"), F.array_sort(F.collect_list(F.struct("channel", "centre", "sums"))).alias("channels"))
     )
-    for col in SELECTION:
-        out[col] = [first[col]] * len(out)
-    return out[SCORE_SCHEMA_COLUMNS]
 
 
-SCORE_SCHEMA_COLUMNS = [c.strip().split(" ")[0] for c in SCORE_SCHEMA.split(", ")]
+def _window(channel: Column, first: Column, last: Column, size: Column) -> Column:
+    """Mean (by nominal size) and population variance of the values ``first`` to ``last``."""
+    low, high = F.get(channel["sums"], (first - 1).cast("int")), F.get(channel["sums"], last.cast("int"))
+    count, s1 = last - first + 1, high["s1"] - low["s1"]
+    odd = high["odd"] - low["odd"]
+    above, below = F.floor(odd / _ABOVE) % (_BELOW // _ABOVE), F.floor(odd / _BELOW)
+    special = F.when((odd % _ABOVE > 0) | ((above > 0) & (below > 0)), float("nan")).when(above > 0, float("inf")).otherwise(float("-inf"))
+    mean = F.when(odd == 0, (s1 + count * channel["centre"]) / size).otherwise(special)
+    variance = F.when(odd == 0, F.greatest(F.lit(0.0), (high["s2"] - low["s2"]) / count - (s1 / count) * (s1 / count))).otherwise(float("nan"))
+    return F.when(F.col("mode") == config.MEAN, mean).otherwise(variance)
 
 
-def score_selections(resolved: DataFrame, samples: DataFrame) -> DataFrame:
-    """Detector rows for every answered request."""
+def _across(values: Column) -> Column:
+    """The mean of ``values`` in mean mode, else their population variance."""
+    mean = lambda v: F.aggregate(v, F.lit(0.0), lambda a, x: a + x) / F.size(v)
+    spread = lambda v, m: mean(F.transform(v, lambda x: (x - m) * (x - m)))
+    # Each step is bound to a name, as an array of one element, so that it is computed once.
+    bound = F.transform(F.array(values), lambda v: F.struct(v.alias("v"), mean(v).alias("m")))
+    return F.get(F.transform(bound, lambda b: F.when(F.col("mode") == config.MEAN, b["m"]).otherwise(spread(b["v"], b["m"]))), F.lit(0))
+
+
+def score_sums(resolved: DataFrame, sums: DataFrame) -> DataFrame:
+    """Detector rows for every answered request, from the ``running_sums`` of the epochs."""
     answered = resolved.where(F.col("reason").isNull())
     selections = answered.select(*SELECTION).distinct()
-    rows = samples.select("recording", "epoch_idx", "channel", "time_step", "value").join(
-        selections, ["recording", "epoch_idx"]
+    n, w = F.col("n"), F.col("w")
+    over = lambda first, last, size: _across(F.transform("own", lambda c: _window(c, first, last, size)))
+    found = (
+        selections.join(sums, list(config.EPOCH_KEY))
+        # As a double it holds any number of quarters.
+        .withColumn("block", F.floor(n / 4).cast("double") * F.col("quarters"))
+        .where("block >= 1")
+        .withColumn("own", F.filter("channels", lambda c: F.array_contains("chosen", c["channel"])))
+        .withColumn("baseline", over(F.lit(1), F.least("block", n), F.col("block")))
     )
-    rows = rows.where(F.array_contains(F.col("chosen"), F.col("channel")))
-    scored = rows.groupBy(*SELECTION).applyInPandas(_score, SCORE_SCHEMA)
+    stats = F.transform(F.sequence(F.lit(1).cast("long"), last_start(n, w).cast("long")), lambda i: F.struct(i.alias("window_start"), over(i, F.least(i + F.least(w, n) - 1, n), w).alias("stat")))
+    scored = found.select(*SELECTION, "baseline", F.explode(stats).alias("s")).select(*SELECTION, "s.window_start", "s.stat", "baseline")
     return answered.select("request_id", *SELECTION).join(scored, SELECTION).select(
-        "request_id", "recording", "epoch_idx", "mode", "window_start", "stat", "baseline", "flagged"
+        "request_id", "recording", "epoch_idx", "mode", "window_start", "stat", "baseline", exceeds(F.col("stat"), F.col("baseline")).alias("flagged")
     )
 
 
+def score_selections(resolved: DataFrame, samples: DataFrame) -> DataFrame:
+    """Detector rows for every answered request, from the samples of the epochs they name."""
+    wanted = resolved.where(F.col("reason").isNull()).select(*config.EPOCH_KEY).distinct()
+    return score_sums(resolved, running_sums(samples.join(wanted, list(config.EPOCH_KEY), "left_semi")))
+
+
 def unanswered(resolved: DataFrame) -> DataFrame:
     return resolved.where(F.col("reason").isNotNull()).select("request_id", "reason")
