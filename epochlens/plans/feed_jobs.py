@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epochlens import config
-from epochlens.operators import feed
+from epochlens.operators import export, feed
+from epochlens.plans import store as stores
 from epochlens.session import job_folder
+from epochlens.sources import text_folder
 from epochlens.sources.dictionary import dictionary_scan
 from epochlens.sources.tables import read_table
 from epochlens.streaming.feed_store import FeedStore
@@ -116,3 +118,30 @@ def stream_early_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     dictionary = dictionary_scan(read_table(spark, data_dir, "stimulus_lines"))
     run_early_flags(spark, _feed_stream(spark, data_dir), dictionary, out).awaitTermination()
     return spark.read.parquet(f"{out}/flags")
+
+
+def export_sessions(samples: DataFrame, stimulus_lines: DataFrame, out_dir: str) -> None:
+    """Write each live session as a recording file under ``out_dir``/files.
+
+    Epochs that can't be exported are listed with the reason in ``left_out``.
+    """
+    spark = samples.sparkSession
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{out_dir}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{out_dir}/{name}")
+
+    channels = stored("channels", export.session_channels(samples))
+    steps = stored("steps", export.time_steps(samples))
+    plan = stored("epochs", export.epoch_plan(steps, channels, dictionary_scan(stimulus_lines)))
+    plan.where("reason is not null").drop("place").write.parquet(f"{out_dir}/left_out")
+    text_folder.write_lines(export.recording_lines(steps, channels, plan), f"{out_dir}/files")
+
+
+def live_session_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the stored live sessions and ingest the files as recordings."""
+    out = job_folder(spark, "session_export")
+    words = read_table(spark, data_dir, "stimulus_lines")
+    export_sessions(feed_sample_store(spark, data_dir), words, out)
+    stores.ingest_folder(spark, f"{out}/files", words, f"{out}/ingested")
+    return stores.read_samples(spark, f"{out}/ingested")
