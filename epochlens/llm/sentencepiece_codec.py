@@ -15,12 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 700_000
 #: Distinct words whose pieces a Python worker remembers.
 REMEMBERED = 1_000_000
 
@@ -97,7 +99,7 @@ class PieceCodec:
 
     def forget(self) -> None:
         self.known = np.array([2**64 - 1], np.uint64)
-        self.first, self.count, self.pieces = np.zeros(1, np.int64), np.zeros(1, np.int64), np.empty(0, np.int64)
+        self.first, self.count, self.pieces = np.zeros(1, np.int64), np.zeros(1, np.int32), np.empty(0, np.int32)
 
     @staticmethod
     def _sorted(table: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -178,7 +180,7 @@ class PieceCodec:
             pieces.append(np.concatenate(single))
         first = np.empty(len(hashes), np.int64)
         first[order] = np.cumsum(count[order]) - count[order] + len(self.pieces)
-        self.pieces = np.concatenate([self.pieces, *pieces])
+        self.pieces = np.concatenate([self.pieces, *(p.astype(np.int32) for p in pieces)])
         at = np.searchsorted(self.known, hashes)
         self.known, self.first, self.count = np.insert(self.known, at, hashes), np.insert(self.first, at, first), np.insert(self.count, at, count)
 
@@ -245,23 +247,27 @@ def encode(docs: DataFrame, codec: PieceCodec, text_col: str = "text", out: str
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
 
-    def encoded(batch: pd.Series) -> Iterator[tuple[str, np.ndarray]]:
-        for _, part in batch.groupby(batch.str.len().cumsum() // SLICE_CHARS):
-            texts = part.tolist()
-            yield from zip(texts, (ids.astype(np.int32) for ids in shared.value.encode(texts)))
-
-    def run(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series([ids for _, ids in encoded(batch.fillna(""))])
-
-    def checked(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in texts:
-            rows = [(ids, shared.value.decode(ids.tolist()) == text) for text, ids in encoded(batch.fillna(""))]
-            yield pd.DataFrame(rows, columns=["ids", "same"])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            sizes = pc.fill_null(pc.utf8_length(batch), 0).to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_CHARS, prepend=-1))
+            pieces, counts, right = [np.empty(0, np.int32)], [0], []
+            for first, last in zip(cuts, [*cuts[1:], len(batch)]):
+                # Only one slice of texts at a time becomes Python strings.
+                texts = [t or "" for t in batch.slice(first, last - first).to_pylist()]
+                ids = shared.value.encode(texts)
+                counts += map(len, ids)
+                pieces.append(np.concatenate(ids).astype(np.int32))
+                if same is not None:
+                    right += [shared.value.decode(i.tolist()) == t for i, t in zip(ids, texts)]
+            lists = pa.ListArray.from_arrays(np.cumsum(counts).astype(np.int32), np.concatenate(pieces))
+            yield lists if same is None else pa.StructArray.from_arrays([lists, pa.array(right, pa.bool_())], ["ids", "same"])
+            del batch, pieces, lists
+            pa.default_memory_pool().release_unused()
 
     if same is None:
-        return docs.withColumn(out, F.pandas_udf(run, "array<int>")(F.col(text_col)))
-    both = F.pandas_udf(checked, "ids array<int>, same boolean")(F.col(text_col))
+        return docs.withColumn(out, F.arrow_udf(run, "array<int>")(F.col(text_col).cast("string")))
+    both = F.arrow_udf(run, "ids array<int>, same boolean")(F.col(text_col).cast("string"))
     return docs.withColumn(out, both).withColumn(same, F.col(f"`{out}`.same")).withColumn(out, F.col(f"`{out}`.ids"))
 
 
