@@ -792,3 +792,8 @@ FROM starts s JOIN samples v
   ON v.recording = s.recording AND v.epoch_idx = s.epoch_idx AND v.channel = s.channel
  AND v.time_step BETWEEN s.window_start AND s.window_start + 9
 """
+
+# Rejected recordings with the defects of the validation report.
+REJECTED_RECORDINGS_SQL = f"""
+SELECT recording, subject, problems, n_lines, n_epochs, n_channels FROM ({RECORDING_VALIDATION_REPORT_SQL}) WHERE status = 'rejected'
+"""

@@ -146,6 +146,16 @@ class RecordingStream:
     def rejected(self) -> DataFrame:
         return self.store.rejected()
 
+    def incomplete(self) -> DataFrame:
+        """path, size_bytes and lines so far of recordings whose files aren't complete yet, or aren't listed."""
+        last = self._last_generation(1 << 62)
+        if last is None:
+            return self.spark.createDataFrame([], "path string, size_bytes bigint, n_lines bigint")
+        listed = self.spark.read.schema(LISTING_SCHEMA).parquet(self._path("pending_listing", last)).select("path", "size_bytes").distinct()
+        lines = self.spark.read.schema(LINES_SCHEMA).parquet(self._path("pending_lines", last))
+        counts = lines.groupBy("path").agg(F.count_distinct("line_no").alias("n_lines"))
+        return listed.join(counts, "path", "full").select("path", "size_bytes", F.coalesce("n_lines", F.lit(0)).alias("n_lines"))
+
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")

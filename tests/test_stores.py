@@ -140,9 +140,13 @@ def test_streamed_ingest_over_several_landings(spark, sf001, scratch):
 
     stream = RecordingStream(spark, job_folder(spark, "test_landings"), tables.stimulus_lines)
     run([1], [1])
+    waiting = {r.path: r.n_lines for r in stream.incomplete().collect()}
     run([1, 2], [1, 2])
     run([1, 2], [1, 2, 3])
     expected = RecordingSet.from_inputs(tables)
     assert rows(stream.samples()) == rows(expected.samples.select(*stores.SAMPLE_COLUMNS))
     rejected = {r.recording for r in expected.status.where("status = 'rejected'").collect()}
     assert {r.recording for r in stream.rejected().collect()} == rejected
+    # After the first run, at most 300 lines of each file were in; now no file waits for more.
+    assert waiting and set(waiting.values()) <= set(range(301))
+    assert stream.incomplete().count() == 0
