@@ -193,3 +193,24 @@ def test_fingerprints_tell_equal_edited_and_other_texts(spark):
     assert got[0]["x"] == 1.0 and got[0]["a"] == got[0]["b"] and got[0]["s"] == []
     assert 0.9 < got[1]["x"] < 1.0 and 1 <= len(got[1]["s"]) <= 2
     assert got[2]["x"] < 0.1 and got[3]["x"] == 1.0 and got[4]["x"] == 0.0
+
+
+def test_an_edit_is_found_by_walking_down_from_the_root(spark):
+    lines = [f"Line {i} holds {hashlib.md5(str(i).encode()).hexdigest()}." for i in range(60)]
+    changed = [*lines[:30], "Another line.", *lines[31:]]
+    a, b = (fingerprint.fingerprint(F.lit("\n".join(x))) for x in (changed, lines))
+    row = spark.range(1).select(a.alias("a"), b.alias("b")).select("a", fingerprint.edited_paragraphs(F.col("a"), F.col("b")).alias("new")).first()
+    (place,) = row["new"]
+    sections = [s.split(">")[1].strip(";").split(";") for s in row["a"].split("=")[1].split("/")]
+    assert sum(map(len, sections[: place["section"]])) + place["paragraph"] == 30
+    # Each node's digest is made from what is below it.
+    bodies = [s.split(">")[1] for s in row["a"].split("=")[1].split("/")]
+    digests = [hashlib.sha256(s.encode()).hexdigest() for s in bodies]
+    assert [s.split(">")[0] for s in row["a"].split("=")[1].split("/")] == [d[:16] for d in digests]
+    assert row["a"].split("=")[0] == hashlib.sha256("".join(digests).encode()).hexdigest()
+
+
+def test_long_unrelated_texts_are_unlike(spark):
+    text = lambda seed: F.array_join(F.transform(F.sequence(F.lit(1), F.lit(30_000)), lambda i: F.md5(F.concat(F.lit(seed), i.cast("string")))), " ")
+    a, b = fingerprint.fingerprint(text("a")), fingerprint.fingerprint(text("b"))
+    assert spark.range(1).select(a.alias("a"), b.alias("b")).select(fingerprint.likeness(F.col("a"), F.col("b"))).first()[0] < 0.01
