@@ -2,14 +2,16 @@
 
 The standard library's parser turns a page into lines, one for each block
 element, while elements that never hold the article (menus, footers, scripts,
-adverts, comments) are left out. Each line has a text-to-tag ratio; the ratios
-are smoothed with a Gaussian, and the regions of the page with a line above
-the threshold are the article.
+adverts, comments) are left out. Each line has a text-to-tag ratio, which
+counts more inside ``article`` and ``main`` elements. The ratios are smoothed
+with a Gaussian, and the regions of the page with a line above the threshold
+are the article.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -37,6 +39,8 @@ ROLES = re.compile(
     r"|nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[^a-z])"
 )
 SIGMA = 1.0
+#: How much more the lines of ``article`` and ``main`` elements count.
+WEIGHT = 1.5
 #: A line is content from this share of the mean smoothed ratio.
 THRESHOLD = 0.5
 
@@ -48,6 +52,10 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[int, bool, str, int]] = []
         self.open: list[tuple[str, bool, int, bool]] = []  # tag, left out, region, in an article
+        #: Places in ``open`` of each tag, and of the elements that end tags inside them don't reach beyond.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.closed: list[int] = [-1]
+        self.rooms: list[int] = [-1]
         self.text: list[str] = []
         self.tags = self.regions = 0
 
@@ -72,8 +80,13 @@ class _Lines(HTMLParser):
         if tag in REGIONS and not article:
             self.regions += 1
             region = self.regions
+        for places in self.kinds(tag):
+            places.append(len(self.open))
         self.open.append((tag, out, region, article or tag in ("article", "main")))
 
+    def kinds(self, tag: str) -> list[list[int]]:
+        return [self.places[tag], *([self.closed] if tag in LEFT_OUT else []), *([self.rooms] if tag in REGIONS else [])]
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
         if tag not in VOID:
@@ -82,18 +95,23 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS or tag in LEFT_OUT:
             self.end_line()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
-            if self.open[i][0] in LEFT_OUT or self.open[i][0] in REGIONS and tag not in BLOCKS and tag not in LEFT_OUT:
-                break
+        wall = self.closed[-1] if tag in BLOCKS or tag in LEFT_OUT else max(self.closed[-1], self.rooms[-1])
+        if self.places[tag] and self.places[tag][-1] >= wall:
+            for _ in range(len(self.open) - self.places[tag][-1]):
+                for places in self.kinds(self.open.pop()[0]):
+                    places.pop()
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][1]):
             self.text.append(data)
 
 
+def _smooth(ratios: np.ndarray) -> np.ndarray:
+    reach = int(3 * SIGMA)
+    bell = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SIGMA) ** 2)
+    return np.convolve(ratios, bell)[reach:-reach] / np.convolve(np.ones(len(ratios)), bell)[reach:-reach]
+
+
 def main_text(html: str) -> str:
     """The article's blocks, one per line; empty if the page has no text."""
     parser = _Lines()
@@ -101,15 +119,16 @@ def main_text(html: str) -> str:
     parser.close()
     parser.end_line()
     lines = parser.lines
-    if any(x[1] for x in lines):
-        lines = [x for x in lines if x[1]]
     if not lines:
         return ""
-    ratios = np.array([len(text) / tags for _, _, text, tags in lines])
-    reach = int(3 * SIGMA)
-    bell = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SIGMA) ** 2)
-    smooth = np.convolve(ratios, bell)[reach:-reach] / np.convolve(np.ones(len(ratios)), bell)[reach:-reach]
-    kept = {line[0] for line, ratio in zip(lines, smooth) if ratio >= THRESHOLD * smooth.mean()}
+    ratios = np.array([len(text) / tags * (WEIGHT if article else 1) for _, article, text, tags in lines])
+    # An article element stands for itself: a teaser isn't carried by the long text beside it.
+    parts = np.array([region if article else 0 for region, article, _, _ in lines])
+    order = np.argsort(parts, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(parts[order])) + 1):
+        ratios[own] = _smooth(ratios[own])
+    floor = THRESHOLD * ratios.mean()
+    kept = {line[0] for line, ratio in zip(lines, ratios) if ratio >= floor}
     return "\n".join(text for region, _, text, _ in lines if region in kept)
 
 
