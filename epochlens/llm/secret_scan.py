@@ -4,13 +4,16 @@ Known formats are assignments to sensitive names, access keys and long hex
 strings. Other strings near a sensitive word are judged by novelty: the bytes
 that the string adds to a Zstandard frame whose dictionary holds the text
 around it and common identifiers. Words and identifiers compress well against
-it; random keys don't.
+it; random keys don't. A string that is reported makes its neighbours suspicious
+in turn, so a list of keys is judged to its end.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import zstandard
@@ -22,8 +25,11 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 #: Words near which an unexplained string is suspicious.
-SENSITIVE = re.compile(r"(?:passw(?:or)?d|passphrase|secret|token|api[ _-]?key|private[ _-]?key|credential|authorization|bearer)s?(?![a-z])", re.IGNORECASE | re.ASCII)
+SENSITIVE = re.compile(
+    r"(?i:passw(?:or)?d|passphrase|secret|token|api[ _-]?key|private[ _-]?key|credential|authorization|bearer)(?i:s?)(?![a-z]|(?<=[A-Z])[A-Z])", re.ASCII
+)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 #: Identifiers that code uses near sensitive words.
 IDENTIFIERS = (
     b"password passwd passphrase secret token access_token refresh_token api_key apikey private_key public_key client_id "
@@ -31,6 +37,7 @@ IDENTIFIERS = (
     b"changeme undefined null None true false get_secret set_token validate_token http:// https:// www. .com .org 0123456789 "
     b"abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ "
 )
+#: Characters between a string and the word or secret that makes it suspicious.
 REACH = 60
 AROUND = 400
 #: Added bytes per character from which a string counts as unexplained.
@@ -45,23 +52,50 @@ def novelty(text: str, start: int, end: int) -> float:
     return (len(press.compress(text[start:end].encode())) - len(press.compress(b""))) / (end - start)
 
 
+def _unexplained(text: str, strings: list[tuple[int, int]], near: list[tuple[int, int]]) -> set[tuple[int, int]]:
+    """The novel ones of ``strings`` that lie near a place in ``near`` or near each other.
+
+    One pass looks for what stands before a string, one for what stands behind
+    it. Both are sorted, so each pass meets every place once.
+    """
+    judged: dict[tuple[int, int], bool] = {}
+
+    def novel(span: tuple[int, int]) -> bool:
+        if span not in judged:
+            judged[span] = novelty(text, *span) >= NOVELTY
+        return judged[span]
+
+    last, at = -REACH - 1, 0
+    for span in strings:
+        while at < len(near) and near[at][0] < span[1]:
+            last, at = max(last, near[at][1]), at + 1
+        if span[0] - last <= REACH and novel(span):
+            last = span[1]
+    last, at = len(text) + REACH + 1, len(near) - 1
+    for span in reversed(strings):
+        while at >= 0 and near[at][1] > span[0]:
+            last, at = min(last, near[at][0]), at - 1
+        if last - span[1] <= REACH and novel(span):
+            last = span[0]
+    return {span for span, new in judged.items() if new}
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points, by start and then by kind as listed."""
     found = [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known, last = list(found), 0
-    for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, max(last, word.end()), word.end() + REACH + 200):
-            if m.start() > word.end() + REACH:
-                break
-            # A hit at the edge of the searched part goes on behind it.
-            start, end = m.start(), CANDIDATE.match(text, m.start()).end()
-            last = end
-            string = text[start:end]
-            if any(c.isdigit() for c in string) and any(c.isalpha() for c in string) and not any(a < end and start < b for _, a, b in known):
-                if novelty(text, start, end) >= NOVELTY:
-                    found.append(("novel", start, end))
+    words = [m.span() for m in SENSITIVE.finditer(text)]
+    near = sorted(words + [(a, b) for kind, a, b in found if kind != "hex"])
+    if near:
+        known = sorted((a, b) for _, a, b in found)
+        starts, ends = [a for a, _ in known], list(accumulate((b for _, b in known), max))
+        strings = []
+        for m in CANDIDATE.finditer(text):
+            before = bisect_left(starts, m.end())
+            if not (before and ends[before - 1] > m.start()) and DIGIT.search(m[0]) and LETTER.search(m[0]):
+                strings.append(m.span())
+        found += [("novel", *span) for span in _unexplained(text, strings, near)]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
