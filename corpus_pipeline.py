@@ -16,8 +16,18 @@ from epochlens.llm.tables import stored
 from epochlens.sources.tables import read_table
 
 
+#: Rows that go to a Python worker at once. Texts are long, so Spark's usual 10,000 would fill its memory.
+BATCH_ROWS = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let the session's Python steps take BATCH_ROWS rows at once, from here on."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any text in a known language; the others keep their columns."""
+    small_batches(spark)
     model = language_id.fit(docs)
     found = language_id.identify(docs, model).where(F.col("lang_pred") == language_id.UNKNOWN).select(F.col("doc_id").alias("gone_id"))
     gone = stored(found, "dropped")
@@ -27,6 +37,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
+    small_batches(spark)
     return ngram_jaccard.without_near_duplicates(docs)
 
 
@@ -37,12 +48,14 @@ def no_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def no_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets inside texts; all documents stay."""
+    small_batches(spark)
     clean = secret_scan.redact(docs)
     return clean.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars"))) if "n_chars" in docs.columns else clean
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """doc_id, source, number of pieces and SentencePiece ids of each document."""
+    small_batches(spark)
     codec = sentencepiece_codec.PieceCodec(sentencepiece_codec.default_model())
     encoded = sentencepiece_codec.encode(docs.select("doc_id", "source", "text"), codec)
     return encoded.select("doc_id", "source", F.size("pieces").cast("long").alias("n_pieces"), "pieces")

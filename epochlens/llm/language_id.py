@@ -23,7 +23,7 @@ TEXTS_PER_LANGUAGE = 2000
 SWITCH = 12.0
 BUCKETS = 1 << 15
 WORD = re.compile(r"[^\W\d_]+")
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 300_000
 
 #: First code point of the ranges that matter, with the script that starts there.
 SCRIPTS = [

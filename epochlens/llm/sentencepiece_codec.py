@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
-SLICE_CHARS = 700_000
+SLICE_CHARS = 250_000
 #: Distinct words whose pieces a Python worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
