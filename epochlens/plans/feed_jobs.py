@@ -17,6 +17,7 @@ from epochlens.session import job_folder
 from epochlens.sources import text_folder
 from epochlens.sources.dictionary import dictionary_scan
 from epochlens.sources.tables import read_table
+from epochlens.streaming.early_flags import EarlyFlags
 from epochlens.streaming.feed_store import FeedStore
 from epochlens.streaming.feed_stream import FeedScorer, feed_file_stream, replay
 
@@ -112,12 +113,9 @@ def ragged_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_early_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows revealed as soon as their samples and the baseline block are in."""
-    from epochlens.streaming.early_flags import run_early_flags
-
-    out = job_folder(spark, "early_flags")
-    dictionary = dictionary_scan(read_table(spark, data_dir, "stimulus_lines"))
-    run_early_flags(spark, _feed_stream(spark, data_dir), dictionary, out).awaitTermination()
-    return spark.read.parquet(f"{out}/flags")
+    early = EarlyFlags(spark, job_folder(spark, "early_flags"), dictionary_scan(read_table(spark, data_dir, "stimulus_lines")))
+    early.start(_feed_stream(spark, data_dir)).awaitTermination()
+    return early.flags()
 
 
 def export_sessions(samples: DataFrame, stimulus_lines: DataFrame, out_dir: str) -> None:

@@ -2,157 +2,120 @@
 
 A window's flag depends only on its own samples and on the baseline block
 (positions 1..B), so it is known as soon as those have arrived for every
-channel. This job keeps, per open epoch, the preferred counted copy of each
-sample in Spark's state store (``applyInPandasWithState``; at most channels x
-N entries per epoch), and after every micro-batch reveals the windows that
-became computable, each once. The state of an epoch is dropped when the
-event-time watermark passes its start plus the lateness bound.
-
-Channels are the ones seen so far; a channel whose first sample arrives after
-a window was revealed is not part of that window's statistic. With the
-default four quarters the block is the whole epoch, so nothing is revealed
-before the last sample arrives; shorter baselines reveal earlier.
+channel. After each micro-batch the epochs that got rows are looked at again,
+with all their rows so far, and their revealed windows are written as a new
+version. Readers take the newest version of each epoch.
+
+So a channel that shows up late corrects the windows revealed without it, or
+takes them back while its own samples are missing, and the final flags don't
+depend on the order of files, on batch boundaries or on restarts.
+
+With the default four quarters the block is the whole epoch, so nothing is
+revealed before the last sample arrives; shorter baselines reveal earlier.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import types as T
 
 from epochlens import config
 from epochlens.config import DetectorParams
-from epochlens.operators import feed
+from epochlens.operators import detect, feed, stats
+from epochlens.streaming.feed_rows import append_rows, rows_of
+from epochlens.streaming.feed_stream import EPOCH_SCHEMA, FEED_SCHEMA
+from epochlens.streaming.sinks import read_batches, write_batch
 
-OUTPUT_SCHEMA = (
-    "session string, subject string, epoch_idx bigint, word string, window_start bigint, "
-    "stat double, baseline double, flagged boolean, revealed_after timestamp"
-)
-STATE_SCHEMA = (
-    "channels array<string>, steps array<bigint>, neg_arrival array<bigint>, vals array<double>, "
-    "emitted array<bigint>, last_arrival timestamp"
+FLAG_SCHEMA = T.StructType(
+    [
+        T.StructField("session", T.StringType()),
+        T.StructField("subject", T.StringType()),
+        T.StructField("epoch_idx", T.LongType()),
+        T.StructField("word", T.StringType()),
+        T.StructField("window_start", T.LongType()),
+        T.StructField("stat", T.DoubleType()),
+        T.StructField("baseline", T.DoubleType()),
+        T.StructField("flagged", T.BooleanType()),
+        T.StructField("revealed_after", T.TimestampNTZType()),
+    ]
 )
-_OUT_COLUMNS = [c.split(" ")[0] for c in OUTPUT_SCHEMA.split(", ")]
-
-
-def _reveal_fn(params: DetectorParams, mode: str, n: int, lateness_ms: int):
-    w, q = params.window, params.quarters
-
-    def reveal(key, pdfs, state):
-        session, subject, epoch_idx, word = key[0], key[1], key[2], key[3]
-        if state.hasTimedOut:
-            state.remove()
-            yield pd.DataFrame(columns=_OUT_COLUMNS)
-            return
-        frames = [p for p in pdfs if len(p)]
-        new = pd.concat(frames) if frames else pd.DataFrame()
-        if state.exists:
-            ch, st, na, vv, emitted, last = state.get
-            old = pd.DataFrame({"channel": list(ch), "time_step": list(st), "neg_arrival": list(na), "value": list(vv)})
-            emitted = set(int(x) for x in emitted)
-        else:
-            old = pd.DataFrame(columns=["channel", "time_step", "neg_arrival", "value"])
-            emitted, last = set(), None
-        epoch_ms = int(new["epoch_ms"].iloc[0]) if len(new) else None
-        if len(new):
-            batch_last = new["arrival_ts"].max()
-            last = batch_last if last is None else max(last, batch_last)
-        parts = [f for f in (old, new[["channel", "time_step", "neg_arrival", "value"]] if len(new) else None) if f is not None and len(f)]
-        rows = pd.concat(parts) if parts else old
-        rows = rows.astype({"time_step": "int64", "neg_arrival": "int64", "value": "float64"})
-        # Preferred copy per sample: earliest arrival, then greatest value (NaN greatest).
-        rows = rows.assign(rank_value=rows["value"].fillna(np.inf))
-        rows = rows.sort_values(["channel", "time_step", "neg_arrival", "rank_value"]).groupby(
-            ["channel", "time_step"], as_index=False
-        ).last()[["channel", "time_step", "neg_arrival", "value"]]
-        rows = rows[(rows["time_step"] >= 1) & (rows["time_step"] <= n)]
-        out = []
-        channels = sorted(rows["channel"].unique())
-        b = (n // 4) * q
-        if channels and b >= 1:
-            grid = np.full((len(channels), n), np.nan)
-            have = np.zeros((len(channels), n), dtype=bool)
-            index = {c: i for i, c in enumerate(channels)}
-            ci = rows["channel"].map(index).to_numpy()
-            ti = rows["time_step"].to_numpy() - 1
-            grid[ci, ti] = rows["value"].to_numpy()
-            have[ci, ti] = True
-            block_end = min(b, n)
-            if have[:, :block_end].all():
-                block = grid[:, :block_end]
-                size = min(w, n)
-                n_windows = max(n - w + 1, 1)
-                present = sliding_window_view(have, size, axis=1)[:, :n_windows, :].all(axis=2).all(axis=0)
-                windows = sliding_window_view(grid, size, axis=1)[:, :n_windows, :]
-                with np.errstate(invalid="ignore"):
-                    if mode == config.MEAN:
-                        stat = (windows.sum(axis=2) / w).mean(axis=0)
-                        base = float((block.sum(axis=1) / b).mean())
-                    else:
-                        stat = windows.var(axis=2).var(axis=0)
-                        base = float(block.var(axis=1).var())
-                for i in np.nonzero(present)[0]:
-                    start = int(i) + 1
-                    if start in emitted:
-                        continue
-                    emitted.add(start)
-                    s = float(stat[i])
-                    out.append((session, subject, int(epoch_idx), word, start, s, base,
-                                bool(not np.isnan(s) and not np.isnan(base) and s > base), last))
-        state.update((
-            list(rows["channel"]), [int(x) for x in rows["time_step"]], [int(x) for x in rows["neg_arrival"]],
-            [float(x) for x in rows["value"]], sorted(emitted), last,
-        ))
-        if epoch_ms is not None:
-            state.setTimeoutTimestamp(epoch_ms + lateness_ms)
-        yield pd.DataFrame(out, columns=_OUT_COLUMNS)
-
-    return reveal
-
-
-def early_flags(
-    feed_stream: DataFrame,
+
+
+def revealed_windows(
+    rows: DataFrame,
     dictionary: DataFrame,
     params: DetectorParams = DetectorParams(),
     mode: str = config.MEAN,
     lateness_minutes: int = config.DEFAULT_LATENESS_MINUTES,
     samples_per_epoch: int = config.SAMPLES_PER_EPOCH,
 ) -> DataFrame:
-    """Streaming rows of revealed windows; epochs with unlisted words are skipped.
+    """Windows whose flag is known from these feed rows; epochs with unlisted words are skipped.
 
-    Event times are counted from the clock as the feed shows it, so neither the
-    session's time zone nor a clock change moves them.
+    revealed_after is the arrival of the last sample that the flag needed.
     """
-    rows = (
-        feed_stream.withColumn("counted", feed.is_counted(lateness_minutes))
-        .withColumn("neg_arrival", -feed.micros(F.col("arrival_ts")))
-        .withColumn("epoch_ts", F.timestamp_micros(feed.micros(F.col("epoch_ts"))))
-        .withColumn("arrival_ts", F.col("arrival_ts").cast("timestamp"))
-        .withWatermark("epoch_ts", f"{int(lateness_minutes)} minutes")
-        .where("counted")
-        .join(dictionary.select("word"), "word", "left_semi")
+    n = int(samples_per_epoch)
+    epoch = ["session", "subject", "epoch_idx", "word"]
+    best = F.max(F.when(feed.is_counted(lateness_minutes), F.struct(feed.preference().alias("p"), "arrival_ts")))
+    known = rows.join(dictionary.select("word"), "word", "left_semi").groupBy(*epoch, "channel", "time_step").agg(best.alias("best"))
+    # Every channel gets all steps, so that frames over rows are frames over steps.
+    steps = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(n).cast("bigint"))).alias("time_step")
+    grid = known.select(*epoch, "channel").distinct().select(*epoch, "channel", steps)
+    samples = grid.join(known, [*epoch, "channel", "time_step"], "left").select(
+        *epoch, "channel", "time_step", F.col("best.p.value").alias("value"), F.col("best.arrival_ts").alias("arrival_ts")
+    )
+    order = Window.partitionBy(*epoch).orderBy("time_step")
+    frame = order.rowsBetween(0, params.window - 1)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_block = F.col("time_step") <= stats.block_length(F.lit(n), params.quarters)
+    ready = (
+        samples.groupBy(*epoch, "time_step")
+        .agg((F.count("arrival_ts") == F.count("*")).alias("full"), F.max("arrival_ts").alias("arrived"))
         .select(
-            "session", "subject", "epoch_idx", "word", "channel", "time_step", "value",
-            "neg_arrival", "epoch_ts", F.unix_millis("epoch_ts").alias("epoch_ms"), "arrival_ts",
+            *epoch,
+            F.col("time_step").alias("window_start"),
+            (F.min("full").over(frame) & F.min(F.when(in_block, F.col("full"))).over(whole)).alias("known"),
+            F.greatest(F.max("arrived").over(frame), F.max(F.when(in_block, F.col("arrived"))).over(whole)).alias("revealed_after"),
         )
+        .where("known")
     )
-    fn = _reveal_fn(params, mode, int(samples_per_epoch), int(lateness_minutes) * 60_000)
-    return rows.groupBy("session", "subject", "epoch_idx", "word").applyInPandasWithState(
-        fn, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    found = detect.detector(mode, samples, params, key=epoch)
+    return found.join(ready, [*epoch, "window_start"]).select(*FLAG_SCHEMA.fieldNames())
 
 
-def run_early_flags(spark: SparkSession, feed_stream: DataFrame, dictionary: DataFrame, out_dir: str, **kwargs):
-    """Write revealed windows to a Parquet file sink (exactly once) under ``out_dir``."""
-    return (
-        early_flags(feed_stream, dictionary, **kwargs)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .option("path", f"{out_dir}/flags")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+@dataclass
+class EarlyFlags:
+    """Reveals windows of live epochs and keeps the versions under ``out_dir``."""
+
+    spark: SparkSession
+    out_dir: str
+    dictionary: DataFrame
+    params: DetectorParams = field(default_factory=DetectorParams)
+    mode: str = config.MEAN
+    lateness_minutes: int = config.DEFAULT_LATENESS_MINUTES
+    samples_per_epoch: int = config.SAMPLES_PER_EPOCH
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the batch's rows and write a new version of the epochs they belong to."""
+        append_rows(batch, f"{self.out_dir}/rows", batch_id)
+        write_batch(batch.select(*EPOCH_SCHEMA.fieldNames()).distinct(), f"{self.out_dir}/versions", batch_id)
+        changed = self._versions().where(F.col("batch") == int(batch_id))
+        rows = rows_of(self.spark, f"{self.out_dir}/rows", FEED_SCHEMA, changed, batch_id)
+        if rows is not None:
+            flags = revealed_windows(rows, self.dictionary, self.params, self.mode, self.lateness_minutes, self.samples_per_epoch)
+            write_batch(flags, f"{self.out_dir}/flags", batch_id)
+
+    def start(self, feed_stream: DataFrame, available_now: bool = True):
+        writer = feed_stream.writeStream.option("checkpointLocation", f"{self.out_dir}/checkpoint").foreachBatch(self.process)
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+    def _versions(self) -> DataFrame:
+        return read_batches(self.spark, f"{self.out_dir}/versions", EPOCH_SCHEMA, keep_batch=True)
+
+    def flags(self) -> DataFrame:
+        """The revealed windows of each epoch, as its newest version has them."""
+        newest = self._versions().groupBy(*feed.EPOCH).agg(F.max("batch").alias("batch"))
+        rows = read_batches(self.spark, f"{self.out_dir}/flags", FLAG_SCHEMA, keep_batch=True)
+        return rows.join(newest, [*feed.EPOCH, "batch"], "left_semi").select(*FLAG_SCHEMA.fieldNames())

@@ -1,6 +1,6 @@
 """Scoring the live feed as epochs close.
 
-Each micro-batch appends its rows to ``rows``, by the day of their epoch. An
+Each micro-batch appends its rows to ``rows``, by the hour of their epoch. An
 epoch closes once the feed's clock, the latest epoch start seen, is past its
 own start and the lateness bound. The closed epochs among those that were open
 or have new rows are then read back, tested for completeness and scored.
@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from epochlens import config
 from epochlens.config import DetectorParams
 from epochlens.operators import detect, feed
+from epochlens.streaming.feed_rows import append_rows, rows_of
 from epochlens.streaming.sinks import read_batches, write_batch
 
 FEED_SCHEMA = T.StructType(
@@ -153,8 +154,7 @@ class FeedScorer:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch's rows and decide the epochs that are closed now."""
         clock = T.StructType([T.StructField("epoch_ts", T.TimestampNTZType())])
-        day = F.to_date("epoch_ts").cast("string")
-        write_batch(batch.where(F.col("session").isNotNull()).withColumn("day", day), self.path("rows"), batch_id, ("day",))
+        append_rows(batch.where(F.col("session").isNotNull()), self.path("rows"), batch_id)
         write_batch(batch.agg(F.max("epoch_ts").alias("epoch_ts")), self.path("seen"), batch_id)
         own = read_batches(self.spark, self.path("rows"), FEED_SCHEMA, keep_batch=True).where(F.col("batch") == int(batch_id))
         waiting = self._before("open", EPOCH_SCHEMA, batch_id).where(F.col("batch") == int(batch_id) - 1)
@@ -165,15 +165,12 @@ class FeedScorer:
         write_batch(epochs.where(~closed), self.path("open"), batch_id)
         write_batch(epochs.where(closed), self.path("decided"), batch_id)
         decided = read_batches(self.spark, self.path("decided"), EPOCH_SCHEMA, keep_batch=True).where(F.col("batch") == int(batch_id))
-        # The days prune the stored rows to the few that hold these epochs.
-        days = [r["day"] for r in decided.select(day.alias("day")).distinct().collect()]
-        if days:
-            self._score(decided.select(*feed.EPOCH).distinct(), days, batch_id)
-
-    def _score(self, epochs: DataFrame, days: list[str], batch_id: int) -> None:
-        """Completeness, detectors, regions and counts of the given epochs."""
-        stored = T.StructType([*FEED_SCHEMA.fields, T.StructField("day", T.StringType())])
-        rows = self._before("rows", stored, int(batch_id) + 1).where(F.col("day").isin(days)).join(epochs, feed.EPOCH, "left_semi")
+        rows = rows_of(self.spark, self.path("rows"), FEED_SCHEMA, decided, batch_id)
+        if rows is not None:
+            self._score(rows, batch_id)
+
+    def _score(self, rows: DataFrame, batch_id: int) -> None:
+        """Completeness, detectors, regions and counts of the epochs that have these rows."""
         write_batch(feed.sample_facts(rows, self.lateness_minutes), self.path("facts"), batch_id)
         facts = self.spark.read.parquet(f"{self.path('facts')}/batch={int(batch_id)}")
         key = list(config.FEED_EPOCH_KEY)

@@ -17,6 +17,7 @@ from epochlens.operators import detect, feed
 from epochlens.session import job_folder
 from epochlens.sources.dictionary import dictionary_scan
 from epochlens.sources.tables import read_table
+from epochlens.streaming.early_flags import EarlyFlags, revealed_windows
 from epochlens.streaming.feed_store import FeedStore
 from epochlens.streaming.feed_stream import FeedScorer, feed_file_stream, replay
 
@@ -174,20 +175,57 @@ def test_clean_samples_prefer_earliest_then_greatest(spark):
 
 
 def test_early_flags_agree_with_closed_epoch_scores(spark, landed):
-    from epochlens.streaming.early_flags import run_early_flags
-
     folder, landing, rows, paths = landed
     target = os.path.join(landing, "incoming_c")
-    out = job_folder(spark, "test_early")
-    dictionary = dictionary_scan(read_table(spark, folder, "stimulus_lines"))
-    land(paths[:4], target)
-    run_early_flags(spark, feed_file_stream(spark, target, max_files=1), dictionary, out).awaitTermination()
-    land(paths[4:], target)
-    run_early_flags(spark, feed_file_stream(spark, target, max_files=1), dictionary, out).awaitTermination()
-    early = {(r.session, r.epoch_idx, r.window_start): (r.stat, r.flagged) for r in spark.read.parquet(f"{out}/flags").collect()}
+    early = EarlyFlags(spark, job_folder(spark, "test_early"), dictionary_scan(read_table(spark, folder, "stimulus_lines")))
+    for part in (paths[:4], paths[4:]):
+        land(part, target)
+        early.start(feed_file_stream(spark, target, max_files=2)).awaitTermination()
+    found = {(r.session, r.epoch_idx, r.window_start): (r.stat, r.flagged) for r in early.flags().collect()}
     expected, _ = batch_detections(spark, rows, folder, config.MEAN)
     exp = {(r.session, r.epoch_idx, r.window_start): (r.stat, r.flagged) for r in expected.collect()}
-    assert exp.keys() <= early.keys()
+    assert exp and exp.keys() == found.keys()
     for k, (stat, flag) in exp.items():
-        assert early[k][0] == pytest.approx(stat, rel=1e-9)
-        assert early[k][1] == flag
+        assert found[k] == (pytest.approx(stat, rel=1e-9), flag)
+
+
+def made_up_feed(spark, channel_two_from=1):
+    """Three invented epochs of eight steps, hours apart, with two channels."""
+    return spark.range(3).selectExpr("id as epoch_idx", "explode(array('A', 'B')) as channel").selectExpr(
+        "*", "explode(sequence(1L, 8L)) as time_step"
+    ).selectExpr(
+        "'s' as session", "'x' as subject", "epoch_idx", "'stone' as word", "channel", "time_step",
+        "double(pmod(hash(epoch_idx, channel, time_step), 100)) as value",
+        "timestamp_ntz'2026-02-01 08:00:00' + make_interval(0, 0, 0, 0, int(epoch_idx) * 3) as epoch_ts",
+    ).selectExpr("*", "epoch_ts + make_interval(0, 0, 0, 0, 0, 0, time_step) as arrival_ts").where(f"channel = 'A' or time_step >= {channel_two_from}")
+
+
+def test_early_flags_are_corrected_by_late_channels_and_files(spark):
+    words = spark.sql("select 'stone' as word, 'noun' as stimulus_type")
+    rows = made_up_feed(spark)
+    options = {"params": DetectorParams(window=2, quarters=2), "samples_per_epoch": 8}
+    # The second file holds a whole channel and the oldest epoch.
+    second = (F.col("channel") == "B") | (F.col("epoch_idx") == 0)
+    versions = []
+    for order in ([~second, second], [second, ~second]):
+        target = job_folder(spark, "test_order")
+        early = EarlyFlags(spark, job_folder(spark, "test_early"), words, **options)
+        for part in order:
+            rows.where(part).coalesce(1).write.mode("append").parquet(target)
+            early.start(feed_file_stream(spark, target)).awaitTermination()
+            versions.append(sorted(map(tuple, early.flags().collect())))
+    whole = sorted(map(tuple, revealed_windows(rows, words, **options).collect()))
+    assert versions[1] == versions[3] == whole and len(whole) == 3 * 7
+    assert len(versions[0]) == 2 * 7 and not set(versions[0]) & set(whole)
+
+
+@pytest.mark.parametrize("mode", config.MODES)
+def test_windows_are_revealed_once_block_and_samples_are_in(spark, mode):
+    words = spark.sql("select 'stone' as word, 'noun' as stimulus_type")
+    options = {"params": DetectorParams(window=2, quarters=2), "samples_per_epoch": 8, "mode": mode}
+    starts = lambda rows: sorted(r.window_start for r in revealed_windows(rows.where("epoch_idx = 0"), words, **options).collect())
+    rows = made_up_feed(spark)
+    assert starts(rows.where("time_step <= 3")) == []
+    assert starts(rows.where("time_step <= 5")) == [1, 2, 3, 4]
+    assert starts(rows.where("time_step <> 6")) == [1, 2, 3, 4, 7]
+    assert starts(made_up_feed(spark, channel_two_from=2)) == []
