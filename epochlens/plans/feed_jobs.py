@@ -81,6 +81,14 @@ def feed_sample_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.clean()
 
 
+def feed_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored live feed, merged into few files after every batch and once more at the end."""
+    store = FeedStore(spark, job_folder(spark, "feed_store"), compact_every=1)
+    store.start(_feed_stream(spark, data_dir)).awaitTermination()
+    store.compact()
+    return store.clean()
+
+
 def stream_late_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late rows, found by a stateless streaming filter into a file sink."""
     out = job_folder(spark, "late_samples")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from epochlens import config
 from epochlens.config import DetectorParams
-from epochlens.operators import detect, selection, stats
+from epochlens.operators import detect, responses, selection, stats
 from epochlens.operators.recordings import RecordingSet, accepted_epochs, numbered_lines as _numbered_lines
 from epochlens.session import job_folder
 from epochlens.sources import dictionary as dictionary_source
@@ -342,6 +342,14 @@ def class_average_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.class_average_response(samples(spark, data_dir))
 
 
+def class_response_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.class_response_contrast(samples(spark, data_dir))
+
+
+def response_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.response_spectrum(samples(spark, data_dir))
+
+
 # ------------------------------------------------------------- requests
 def _resolved_requests(spark: SparkSession, data_dir: str):
     from epochlens.operators import requests as req

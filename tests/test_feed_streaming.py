@@ -143,6 +143,33 @@ def test_feed_store_keeps_each_sample_once(spark, landed):
     assert one.count() == feed.clean_samples(rows).where(F.col("subject") == "sub000001").count()
 
 
+def test_compaction_keeps_what_readers_get(spark, monkeypatch):
+    rows = made_up_feed(spark)
+    earlier = rows.where("time_step = 3").withColumn("arrival_ts", F.col("epoch_ts")).withColumn("value", F.lit(-1.0))
+    later = rows.where("time_step = 4").withColumn("arrival_ts", F.expr("arrival_ts + interval 1 day"))
+    same = rows.where("time_step = 5").withColumn("value", F.col("value") + 1)
+    batches = [rows.where("time_step < 7"), earlier.union(later).union(same), rows.where("time_step >= 6")]
+    table = lambda frame: sorted(map(tuple, frame.collect()))
+    store = FeedStore(spark, job_folder(spark, "test_store"))
+    assert not store.compact()
+    seen = None
+    for number, batch in enumerate(batches):
+        store.append_batch(batch, number)
+        seen = batch if seen is None else seen.unionByName(batch)
+        expected = table(feed.clean_samples(seen))
+        assert table(store.clean()) == expected
+        with monkeypatch.context() as stopped:
+            stopped.setattr(FeedStore, "_switch", lambda *_: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                store.compact()
+        assert table(store.clean()) == expected
+        assert store.compact() and not store.compact()
+        assert table(store.clean()) == expected == table(store.clean("x")) and table(store.clean("y")) == []
+    assert all("/merged/" in name for name in store.clean().inputFiles())
+    store.append_batch(batches[1], 1)
+    assert table(store.clean()) == expected
+
+
 def test_clean_samples_prefer_earliest_then_greatest(spark):
     import datetime as dt
 
