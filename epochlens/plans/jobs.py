@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from epochlens import config
 from epochlens.config import DetectorParams
-from epochlens.operators import detect, responses, selection, stats
+from epochlens.operators import detect, recovery, responses, selection, stats
 from epochlens.operators.recordings import RecordingSet, accepted_epochs, numbered_lines as _numbered_lines
 from epochlens.session import job_folder
 from epochlens.sources import dictionary as dictionary_source
@@ -101,6 +101,11 @@ def bad_sample_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return recordings(spark, data_dir).bad_sample_lines()
 
 
+def intact_epoch_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The epochs that are still whole in recordings that ingest rejects."""
+    return recovery.intact_epochs(recordings(spark, data_dir))
+
+
 def recording_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return recordings(spark, data_dir).validation_report()
 
