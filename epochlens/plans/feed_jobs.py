@@ -19,7 +19,8 @@ from epochlens.sources.dictionary import dictionary_scan
 from epochlens.sources.tables import read_table
 from epochlens.streaming.early_flags import EarlyFlags
 from epochlens.streaming.feed_store import FeedStore
-from epochlens.streaming.feed_stream import FeedScorer, feed_file_stream, replay
+from epochlens.streaming.feed_stream import FEED_SCHEMA, FeedScorer, replay
+from epochlens.streaming.recording_stream import table_stream
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_file_stream(spark, data_dir, "sample_feed.parquet")
+    return table_stream(spark, data_dir, "sample_feed", FEED_SCHEMA)
 
 
 def score_feed(spark: SparkSession, data_dir: str, modes=(config.MEAN, config.VARIANCE)) -> FeedScorer:
@@ -102,7 +103,7 @@ def stream_late_samples(spark: SparkSession, data_dir: str) -> DataFrame:
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/rows").dropDuplicates(
+    return spark.read.schema(late.schema).parquet(f"{out}/rows").dropDuplicates(
         ["session", "epoch_idx", "channel", "time_step", "arrival_ts"]
     )
 

@@ -107,11 +107,9 @@ EPOCH_SCHEMA = T.StructType(
 )
 
 
-def feed_file_stream(spark: SparkSession, folder: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
+def feed_file_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The feed rows landing in a folder of Parquet files, as a stream."""
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     return reader.parquet(folder)

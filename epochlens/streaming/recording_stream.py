@@ -158,7 +158,9 @@ class RecordingStream:
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A table of the folder as a stream, be it one Parquet file or a folder of them."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.parquet(folder)
+    # A stream's plain path must be a folder; a pattern, as the braces make it, may match a file too.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}")

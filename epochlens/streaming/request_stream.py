@@ -22,6 +22,7 @@ from epochlens.plans import store
 from epochlens.session import job_folder
 from epochlens.sources.listing import subject_catalog
 from epochlens.sources.tables import read_table
+from epochlens.streaming.recording_stream import table_stream
 from epochlens.streaming.sinks import read_batches, write_batch
 
 ANSWERS = "request_id bigint, recording string, epoch_idx bigint, mode string, window_start bigint, stat double, baseline double, flagged boolean"
@@ -80,6 +81,6 @@ def request_stream_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     store.ingest_table(spark, data_dir, out)
     stream = RequestStream(spark, out, out)
     schema = read_table(spark, data_dir, "analysis_requests").schema
-    filed = spark.readStream.schema(schema).option("pathGlobFilter", "analysis_requests.parquet").parquet(data_dir)
+    filed = table_stream(spark, data_dir, "analysis_requests", schema)
     stream.start(filed).awaitTermination()
     return stream.answers()

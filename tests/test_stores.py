@@ -87,6 +87,17 @@ def test_streamed_ingest_equals_batch(spark, sf001):
     assert {r.recording for r in stream.rejected().collect()} == rejected
 
 
+def test_a_streamed_table_may_be_a_file_or_a_folder_of_files(spark, sf001, scratch):
+    listing = read_table(spark, sf001, "file_listing")
+    listing.repartition(3).write.parquet(f"{scratch}/file_listing.parquet")
+    listing.limit(0).write.parquet(f"{scratch}/file_listing.parquet.old")
+    for number, folder in enumerate((sf001, scratch)):
+        out = f"{scratch}/streamed-{number}"
+        stream = table_stream(spark, folder, "file_listing", LISTING_SCHEMA).writeStream.trigger(availableNow=True)
+        stream.option("checkpointLocation", f"{out}/checkpoint").format("parquet").start(f"{out}/rows").awaitTermination()
+        assert rows(spark.read.schema(LISTING_SCHEMA).parquet(f"{out}/rows")) == rows(listing.select(LISTING_SCHEMA.fieldNames()))
+
+
 def test_text_files_read_like_the_tables(spark, sf001, scratch):
     # The smallest scale's recordings written out as real files under a new folder.
     tables = RecordingInputs.load(spark, sf001)
