@@ -84,7 +84,8 @@ def running_sums(samples: DataFrame) -> DataFrame:
 
     ``channels`` holds each channel's name, ``centre`` and ``sums``, whose
     element i covers the first i values: their sum and sum of squares after
-    taking off the centre, and a count of those that aren't finite.
+    taking off the centre, and a count of those that aren't finite. Samples that
+    are partitioned by epoch aren't shuffled again.
     """
     whole = Window.partitionBy(*config.EPOCH_KEY, "channel")
     until = whole.orderBy("time_step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -98,7 +99,6 @@ def running_sums(samples: DataFrame) -> DataFrame:
     none = F.struct(F.lit(0).cast("long").alias("time_step"), F.lit(0.0).alias("s1"), F.lit(0.0).alias("s2"), F.lit(0).cast("long").alias("odd"))
     return (
         samples.select(*config.EPOCH_KEY, "channel", "time_step", "value")
-        .repartition(*config.EPOCH_KEY)
         .withColumn("odd", odd)
         .withColumn("centre", F.coalesce(centre, F.lit(0.0)))
         .withColumn("off", off)

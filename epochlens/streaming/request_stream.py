@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from epochlens import config
 from epochlens.operators import requests, selection
+from epochlens.operators.recordings import by_epoch
 from epochlens.plans import store
 from epochlens.session import job_folder
 from epochlens.sources.listing import subject_catalog
@@ -49,7 +50,8 @@ class RequestStream:
         selection.first_epoch_per_word(self.catalog, epochs).write.parquet(f"{tables}/picks")
         self.picks = spark.read.parquet(f"{tables}/picks")
         reachable = samples.join(self.picks.select(*config.EPOCH_KEY), list(config.EPOCH_KEY), "left_semi")
-        requests.running_sums(reachable).write.parquet(f"{tables}/sums")
+        opened = status.join(self.catalog, "recording", "left_semi")
+        requests.running_sums(by_epoch(reachable, opened)).write.parquet(f"{tables}/sums")
         self.sums = spark.read.parquet(f"{tables}/sums")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

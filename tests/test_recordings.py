@@ -7,7 +7,7 @@ that whole epochs stay tiny.
 import pytest
 from pyspark.sql import functions as F
 
-from epochlens.operators.recordings import RecordingSet, accepted_epochs
+from epochlens.operators.recordings import RecordingSet, accepted_epochs, by_epoch
 from epochlens.sources.listing import subject_catalog
 
 from tests.tables import FOLDER, make_inputs, recording
@@ -161,3 +161,11 @@ def test_duplicate_recordings_name_the_first(spark):
     ]}
     n = S0.count("\n")
     assert sorted(map(tuple, rs_of(spark, files).duplicate_recordings().collect())) == [("b.csv", "a.csv", n), ("c.csv", "a.csv", n)]
+
+
+def test_epochs_of_a_larger_folder_take_more_tasks(spark):
+    rows = spark.range(100).selectExpr("'r.csv' recording", "id epoch_idx")
+    for sizes, tasks in (([20, 30], 50), ([200, 300], 500)):
+        files = spark.createDataFrame([(size,) for size in sizes], "size_bytes long")
+        spread = by_epoch(rows, files, text_per_task=1)
+        assert spread.rdd.getNumPartitions() == tasks and spread.count() == 100
