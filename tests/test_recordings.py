@@ -169,3 +169,16 @@ def test_epochs_of_a_larger_folder_take_more_tasks(spark):
         files = spark.createDataFrame([(size,) for size in sizes], "size_bytes long")
         spread = by_epoch(rows, files, text_per_task=1)
         assert spread.rdd.getNumPartitions() == tasks and spread.count() == 100
+
+
+def test_validation_alone_shuffles_no_text_and_agrees(spark):
+    # Made-up defects: a bad number, a missing field, an unlisted word and a cut file.
+    texts = [S0, S0.replace("2.5", "x"), S0.replace("\t2.5", ""), S0.replace("river", "lake"), S0[: S0.rindex("\n", 0, -1)], ""]
+    inputs = make_inputs(spark, {f"{FOLDER}/S{i}_task.csv": text for i, text in enumerate(texts)}, WORDS)
+    inputs.recording_lines = inputs.recording_lines.union(inputs.recording_lines)
+    rs = RecordingSet.from_inputs(inputs, samples_per_epoch=2)
+    alone = rs.status_alone()
+    assert sorted(alone.collect()) == sorted(rs.status.collect())
+    assert len({tuple(r.problems) for r in alone.collect()}) > 3
+    exchanges = [x for x in alone._jdf.queryExecution().optimizedPlan().toString().split("\n") if "RepartitionByExpression" in x]
+    assert not exchanges
