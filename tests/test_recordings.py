@@ -171,6 +171,13 @@ def test_epochs_of_a_larger_folder_take_more_tasks(spark):
         assert spread.rdd.getNumPartitions() == tasks and spread.count() == 100
 
 
+def test_a_task_takes_at_most_four_megabytes_of_text(spark):
+    rows = spark.range(100).selectExpr("'r.csv' recording", "id epoch_idx")
+    megabytes = 400
+    files = spark.createDataFrame([(megabytes << 20,)], "size_bytes long")
+    assert by_epoch(rows, files).rdd.getNumPartitions() >= megabytes / 4
+
+
 def test_validation_alone_shuffles_no_text_and_agrees(spark):
     # Made-up defects: a bad number, a missing field, an unlisted word and a cut file.
     texts = [S0, S0.replace("2.5", "x"), S0.replace("\t2.5", ""), S0.replace("river", "lake"), S0[: S0.rindex("\n", 0, -1)], ""]
